@@ -40,17 +40,18 @@ from simtally.plans.period import ReportPeriod, report_anchor
 SEGMENT_SIDES = ("outside", "inside")
 
 
-def clean_main_feed(feed: DataFrame) -> DataFrame:
+def clean_main_feed(feed: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Every feed row with its raw id and date cells, cleaned id and parsed date.
 
     Headers are bound by fuzzy match (``ValueError`` when missing); the feed's
-    other columns are dropped, so a feed column named like a master column
-    cannot collide in later joins.
+    other columns are dropped unless named in ``carry``, so a feed column
+    named like a master column cannot collide in later joins.
     """
     cols = resolve_columns(feed, {"id": ID_CANDIDATES, "date": DATE_CANDIDATES})
     iccid = F.col(f"`{cols['id']}`").cast("string")
     text = F.col(f"`{cols['date']}`").cast("string")
     return feed.select(
+        *[F.col(f"`{c}`") for c in carry],
         iccid.alias("iccid"),
         text.alias("ga_date_text"),
         clean_id(iccid).alias(KEY),
@@ -202,3 +203,11 @@ class MainMarket:
 
     def segment_daily_summary(self) -> DataFrame:
         return segment_daily_summary(self.feed, self.master, self.counts_of_master)
+
+
+def country_day_counts(feed_clean: DataFrame, master_clean: DataFrame) -> DataFrame:
+    """Main detail rows per (date, stored country) over dated rows; a null country is its own group."""
+    dated = feed_clean.where(F.col("ga_date").isNotNull()).select(KEY, "ga_date")
+    mc = relevant_master_counts(master_clean, dated)
+    enriched = enrich_counts(fact_counts(dated, [KEY, "ga_date"]), mc, "outside")
+    return enriched.groupBy("ga_date", "country").agg(F.sum("n").cast("bigint").alias("count"))

@@ -21,7 +21,11 @@ from simtally.plans import quality as qa
 from simtally.plans.period import ReportPeriod, period_frame, report_anchor
 from simtally.plans.report import activation_report as _activation_report
 from simtally.plans.report import export_view, main_market_tables, partner_market_tables, write_report
-from simtally.session import shared_folder
+from simtally.session import new_run_folder, shared_folder
+from simtally.streaming import file_stream
+from simtally.streaming.daily_counts import current_daily_counts, run_daily_counts
+from simtally.streaming.feed_ingest import read_sink, run_feed_ingest
+from simtally.streaming.mtd_counts import current_country_counts, run_mtd_country_counts
 from simtally.sources.parquet import MARKETS, market_tables, read_table
 
 PARTNERS = ("usa", "tha")
@@ -372,3 +376,36 @@ def usa_market_report(spark: SparkSession, source_dir: str, output_root: str | N
 def tha_market_report(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
     """THA detail and all-countries matrix, written together."""
     return _partner_report(spark, source_dir, "tha", output_root)
+
+
+# ---- streaming -----------------------------------------------------------
+
+def activation_stream_daily_counts(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
+    """Stream the three histories and return the current per-market daily counts."""
+    run = new_run_folder(spark, "activation_stream_daily_counts", output_root)
+    streams = {m: file_stream(spark, source_dir, f"{MARKETS[m].history}.parquet", files_per_batch=1) for m in MARKETS}
+    run_daily_counts(streams, f"{run}/checkpoint", f"{run}/output").awaitTermination()
+    return current_daily_counts(spark, f"{run}/output")
+
+
+def feed_stream_ingest(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
+    """Stream the main feed into accepted and quarantine tables; returns the accepted rows."""
+    run = new_run_folder(spark, "feed_stream_ingest", output_root)
+    stream = file_stream(spark, source_dir, f"{MARKETS['eu'].feed}.parquet", files_per_batch=1)
+    for q in run_feed_ingest(stream, f"{run}/checkpoint", f"{run}/accepted", f"{run}/quarantine"):
+        q.awaitTermination()
+    return read_sink(spark, f"{run}/accepted")
+
+
+def mtd_country_counts_stream(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
+    """Stream the main history and return month-to-date counts per master country, segment excluded."""
+    run = new_run_folder(spark, "mtd_country_counts_stream", output_root)
+    period = _period(spark, source_dir)
+    master = clean_master(read_table(spark, source_dir, MARKETS["eu"].master))
+    stream = file_stream(spark, source_dir, f"{MARKETS['eu'].history}.parquet", files_per_batch=1)
+    query, mc = run_mtd_country_counts(stream, master, period, f"{run}/checkpoint", f"{run}/output")
+    try:
+        query.awaitTermination()
+    finally:
+        mc.unpersist()
+    return current_country_counts(spark, f"{run}/output")

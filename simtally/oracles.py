@@ -1,14 +1,15 @@
 """Registry of DuckDB reference SQL, keyed by job name.
 
 Each query runs over the job's input tables registered as views under their
-table names.  Jobs whose result is an estimate, a file or a stream have no
-entry.
+table names.  Jobs whose result is an estimate or is only a written file have no
+entry; streaming jobs are compared by their final result.
 """
 
 from simtally.plans import history_sql as h
 from simtally.plans import main_market_sql as m
 from simtally.plans import partner_sql as p
 from simtally.plans import quality_sql as q
+from simtally.streaming import streaming_sql as s
 
 ORACLE_SQL: dict[str, str] = {
     "clean_eu_feed": m.CLEAN_EU_FEED_SQL,
@@ -49,4 +50,7 @@ ORACLE_SQL: dict[str, str] = {
     "eu_country_monthly": h.EU_COUNTRY_MONTHLY_SQL,
     "approx_distinct_sims_by_country_month": h.APPROX_DISTINCT_SIMS_BY_COUNTRY_MONTH_SQL,
     "feed_history_reconciliation": h.FEED_HISTORY_RECONCILIATION_SQL,
+    "activation_stream_daily_counts": s.ACTIVATION_STREAM_DAILY_COUNTS_SQL,
+    "feed_stream_ingest": s.FEED_STREAM_INGEST_SQL,
+    "mtd_country_counts_stream": s.MTD_COUNTRY_COUNTS_STREAM_SQL,
 }

@@ -48,6 +48,13 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     context.rename(tmp, hpath, rename_opts)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists (any Hadoop-supported storage)."""
+    jvm, conf = _hadoop(spark)
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(conf).exists(hpath))
+
+
 def read_text_file(spark: SparkSession, path: str) -> str | None:
     """Contents of a small text file, or None when it does not exist."""
     jvm, conf = _hadoop(spark)

@@ -23,16 +23,16 @@ def _header_key(name: str) -> str:
     return _HEADER_JUNK.sub("", name).upper()
 
 
-def resolve_column(columns: Sequence[str], candidates: Sequence[str]) -> str:
-    """The header matching the first candidate that matches any header.
+def resolve_index(columns: Sequence[str], candidates: Sequence[str]) -> int:
+    """Position of the header matching the first candidate that matches any header.
 
     Names are compared upper-cased with whitespace, '-' and '_' removed; when
     several headers match the winning candidate the last one wins.  Raises
     ``ValueError`` naming the candidates when nothing matches.
     """
-    by_key: dict[str, str] = {}
-    for name in columns:
-        by_key[_header_key(name)] = name
+    by_key: dict[str, int] = {}
+    for i, name in enumerate(columns):
+        by_key[_header_key(name)] = i
     for cand in candidates:
         hit = by_key.get(_header_key(cand))
         if hit is not None:
@@ -40,6 +40,11 @@ def resolve_column(columns: Sequence[str], candidates: Sequence[str]) -> str:
     raise ValueError(f"Column not found: {list(candidates)}")
 
 
+def resolve_column(columns: Sequence[str], candidates: Sequence[str]) -> str:
+    """The header chosen by :func:`resolve_index`."""
+    return columns[resolve_index(columns, candidates)]
+
+
 def resolve_columns(df: DataFrame, wanted: dict[str, Sequence[str]]) -> dict[str, str]:
     """Map each wanted name to the matching header of ``df``."""
     return {name: resolve_column(df.columns, cands) for name, cands in wanted.items()}

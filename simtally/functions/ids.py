@@ -24,6 +24,13 @@ WHITESPACE_CLASS = (
 # Quote marks removed from ids: apostrophe and double quote.
 _QUOTES = r"\x{27}\x{22}"
 
+# The same whitespace characters as a plain string, for ``translate``.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
 _ID_JUNK = f"[{_QUOTES}{WHITESPACE_CLASS}]+"
 _LABEL_JUNK = f"[{WHITESPACE_CLASS}_-]+"
 _EDGE_SPACE = f"^[{WHITESPACE_CLASS}]+|[{WHITESPACE_CLASS}]+$"
@@ -39,13 +46,14 @@ def clean_id(c: Column | str) -> Column:
     Null stays null; a blank or all-zero id becomes the empty string.  The
     function is idempotent.
     """
-    no_junk = F.regexp_replace(_col(c).cast("string"), _ID_JUNK, "")
-    return F.lower(F.regexp_replace(no_junk, "^0+", ""))
+    # translate deletes characters without a replacement: no regex per row.
+    no_junk = F.translate(_col(c).cast("string"), "'\"" + WHITESPACE_CHARS, "")
+    return F.lower(F.ltrim(no_junk, F.lit("0")))
 
 
 def normalize_label(c: Column | str) -> Column:
     """Upper-case a label and delete whitespace, '-' and '_' (so 'tls-vcas' == 'TLS VCAS')."""
-    return F.regexp_replace(F.upper(_col(c)), _LABEL_JUNK, "")
+    return F.translate(F.upper(_col(c)), WHITESPACE_CHARS + "-_", "")
 
 
 def strip_whitespace(c: Column | str) -> Column:

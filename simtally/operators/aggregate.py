@@ -74,7 +74,12 @@ def yoy_comparison(current: DataFrame, prior: DataFrame, key: str) -> DataFrame:
     from the summed gap and base, and ``position``: gap ascending, ties by
     key, total last.
     """
-    aligned = period_align(current, prior, key).withColumn("gap", gap("current_count", "prior_count"))
+    return yoy_table(period_align(current, prior, key), key)
+
+
+def yoy_table(aligned: DataFrame, key: str) -> DataFrame:
+    """:func:`yoy_comparison` of a table already holding ``key``, ``current_count`` and ``prior_count``."""
+    aligned = aligned.withColumn("gap", gap("current_count", "prior_count"))
     table = with_total(aligned, key, ["current_count", "prior_count", "gap"])
     table = total_ratio(table, "gap", "prior_count")
     table = sort_position(table, [F.col("is_total"), F.col("gap"), F.col(key)])
@@ -83,7 +88,12 @@ def yoy_comparison(current: DataFrame, prior: DataFrame, key: str) -> DataFrame:
 
 def daily_comparison(current: DataFrame, prior: DataFrame, key: str = "day") -> DataFrame:
     """Day-of-month comparison: aligned counts, ``diff`` and a total row."""
-    aligned = period_align(current, prior, key).withColumn("diff", gap("current_count", "prior_count"))
+    return daily_table(period_align(current, prior, key), key)
+
+
+def daily_table(aligned: DataFrame, key: str = "day") -> DataFrame:
+    """:func:`daily_comparison` of a table already holding ``key``, ``current_count`` and ``prior_count``."""
+    aligned = aligned.withColumn("diff", gap("current_count", "prior_count"))
     table = with_total(aligned, key, ["current_count", "prior_count", "diff"])
     return table.select(key, "current_count", "prior_count", "diff", "is_total")
 

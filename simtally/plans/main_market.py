@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from simtally.functions import clean_id, parse_date
-from simtally.operators.aggregate import count_by, daily_comparison, with_total, yoy_comparison
+from simtally.operators.aggregate import count_by, daily_table, with_total, yoy_table
 from simtally.operators.enrich import (
     KEY,
     clean_history,
@@ -98,15 +98,31 @@ def relevant_master_counts(master_clean: DataFrame, *facts: DataFrame) -> DataFr
     return master_counts(master_clean, keys)
 
 
-def _country_counts(facts: DataFrame, mc: DataFrame, segment: str, name: str) -> DataFrame:
-    enriched = enrich_counts(fact_counts(facts.select(KEY), [KEY]), mc, segment)
-    return count_by(enriched, "country", name, weight="n")
+def _two_period_counts(current: DataFrame, prior: DataFrame, key: str, mc: DataFrame, segment: str,
+                       current_key: str, prior_key: str) -> DataFrame:
+    """``key, current_count, prior_count`` from one join of side-tagged per-id counts with the master.
 
-
-def _day_counts(facts: DataFrame, date_col: str, mc: DataFrame, segment: str, name: str) -> DataFrame:
-    days = facts.where(F.col(date_col).isNotNull()).select(KEY, F.dayofmonth(date_col).alias("day"))
-    enriched = enrich_counts(fact_counts(days, [KEY, "day"]), mc, segment)
-    return count_by(enriched, "day", name, weight="n")
+    ``current_key`` / ``prior_key`` are the expressions giving ``key`` on
+    each side (null keys are dropped); the master counts are joined once for
+    both periods.
+    """
+    sides = (
+        current.select(KEY, F.expr(current_key).alias("_k"), F.lit(True).alias("_current"))
+        .unionByName(prior.select(KEY, F.expr(prior_key).alias("_k"), F.lit(False).alias("_current")))
+    )
+    enriched = enrich_counts(fact_counts(sides, [KEY, "_k", "_current"]), mc, segment)
+    if key == "country":
+        enriched = enriched.drop("_k").withColumnRenamed("country", "_k")
+    zero = F.lit(0).cast("bigint")
+    return (
+        enriched.where(F.col("_k").isNotNull())
+        .groupBy("_k")
+        .agg(
+            F.coalesce(F.sum(F.when(F.col("_current"), F.col("n"))), zero).cast("bigint").alias("current_count"),
+            F.coalesce(F.sum(F.when(~F.col("_current"), F.col("n"))), zero).cast("bigint").alias("prior_count"),
+        )
+        .withColumnRenamed("_k", key)
+    )
 
 
 def country_yoy(feed_clean: DataFrame, master_clean: DataFrame, prior: DataFrame,
@@ -117,18 +133,17 @@ def country_yoy(feed_clean: DataFrame, master_clean: DataFrame, prior: DataFrame
     (the segment's own comparison).  Null countries are dropped.
     """
     mc = counts_of_master if counts_of_master is not None else relevant_master_counts(master_clean, feed_clean, prior)
-    current = _country_counts(feed_clean, mc, segment, "current_count")
-    prior_counts = _country_counts(prior, mc, segment, "prior_count")
-    return yoy_comparison(current, prior_counts, "country")
+    aligned = _two_period_counts(feed_clean, prior, "country", mc, segment, "NULL", "NULL")
+    return yoy_table(aligned, "country")
 
 
 def daily_yoy(feed_clean: DataFrame, master_clean: DataFrame, prior: DataFrame, period: ReportPeriod,
               segment: str = "outside", counts_of_master: DataFrame | None = None) -> DataFrame:
     """Activations per day of month (days 1 to the cutoff) against the prior-year window."""
     mc = counts_of_master if counts_of_master is not None else relevant_master_counts(master_clean, feed_clean, prior)
-    current = day_cutoff_filter(_day_counts(feed_clean, "ga_date", mc, segment, "current_count"), "day", period.cutoff_day)
-    prior_counts = day_cutoff_filter(_day_counts(prior, "activation_day", mc, segment, "prior_count"), "day", period.cutoff_day)
-    out = daily_comparison(current, prior_counts, "day")
+    aligned = _two_period_counts(feed_clean, prior, "day", mc, segment,
+                                 "dayofmonth(ga_date)", "dayofmonth(activation_day)")
+    out = daily_table(day_cutoff_filter(aligned, "day", period.cutoff_day), "day")
     return out.withColumn("day", F.col("day").cast("int"))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from simtally.functions import clean_id
-from simtally.operators.aggregate import count_by, yoy_comparison
+from simtally.operators.aggregate import yoy_table
 from simtally.operators.enrich import (
     KEY,
     clean_history,
@@ -119,6 +119,9 @@ def history_country_yoy(master: DataFrame, history: DataFrame, period: ReportPer
     keys = per_key.select(KEY).distinct()
     resolved = resolve_countries(keys, master)
     by_country = per_key.join(resolved, KEY, "left")
-    cur = count_by(by_country.where(F.col("side") == "current"), "country", "current_count", weight="n")
-    pri = count_by(by_country.where(F.col("side") == "prior"), "country", "prior_count", weight="n")
-    return yoy_comparison(cur, pri, "country")
+    zero = F.lit(0).cast("bigint")
+    aligned = by_country.groupBy("country").agg(
+        F.coalesce(F.sum(F.when(F.col("side") == "current", F.col("n"))), zero).cast("bigint").alias("current_count"),
+        F.coalesce(F.sum(F.when(F.col("side") == "prior", F.col("n"))), zero).cast("bigint").alias("prior_count"),
+    )
+    return yoy_table(aligned, "country")

@@ -88,20 +88,21 @@ def export_view(name: str, df: DataFrame, period: ReportPeriod | None) -> tuple[
     return df, False, None
 
 
-def _strip_order_columns(exports: dict) -> dict:
-    out = {}
-    for name, (view, single, order) in exports.items():
+def display_export(period: ReportPeriod | None):
+    """Export builder for :func:`write_bundle`: the display view of each table, in display order."""
+    def build(name: str, df: DataFrame):
+        view, single, order = export_view(name, df, period)
         if order:
-            view = view.orderBy(*order).drop(*[c for c in ("is_total", "ga_date", "day", "position") if c in order])
-        out[name] = (view, single, None)
-    return out
+            hidden = [c for c in ("is_total", "ga_date", "day", "position") if c in order]
+            view = view.orderBy(*order).drop(*hidden)
+        return view, single, None
+    return build
 
 
 def write_report(spark: SparkSession, tables: Mapping[str, DataFrame], root: str, stamp: str,
                  period: ReportPeriod | None) -> DataFrame:
     """Write tables and their text exports as one committed bundle; returns rows written per table."""
-    exports = _strip_order_columns({n: export_view(n, df, period) for n, df in tables.items()})
-    return write_bundle(spark, tables, root, stamp, exports)
+    return write_bundle(spark, tables, root, stamp, display_export(period))
 
 
 def activation_report(spark: SparkSession, markets: Mapping[str, tuple[DataFrame, DataFrame, DataFrame]],

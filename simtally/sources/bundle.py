@@ -17,10 +17,10 @@ folders are left in place for the storage's own retention policy.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 POINTER = "CURRENT"
 
@@ -119,8 +119,17 @@ def write_export(df: DataFrame, path: str, single_file: bool, order: list[str] |
     out = df.orderBy(*order) if order else df
     if single_file:
         out = out.coalesce(1)
-    with _CaseSensitive(df.sparkSession, _case_collision(df)):
-        out.write.mode("overwrite").option("header", True).csv(path)
+    out.write.mode("overwrite").option("header", True).csv(path)
+
+
+def _run_all(tasks: list[Callable[[], None]], parallelism: int) -> None:
+    """Run independent Spark writes from several threads, so small jobs overlap on the cluster."""
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tasks)))) as pool:
+        for f in [pool.submit(t) for t in tasks]:
+            f.result()
+
+
+ExportBuilder = Callable[[str, DataFrame], tuple[DataFrame, bool, "list[str] | None"]]
 
 
 def write_bundle(
@@ -128,22 +137,44 @@ def write_bundle(
     tables: Mapping[str, DataFrame],
     root: str,
     stamp: str,
-    exports: Mapping[str, tuple[DataFrame, bool, list[str] | None]] | None = None,
+    export: ExportBuilder | None = None,
+    parallelism: int = 8,
 ) -> DataFrame:
     """Write every table (and its text export) into a new run folder, then commit the run.
 
-    Returns one row per table: ``table_name`` and ``row_count`` read back
-    from the committed files, and ``stamp``.
+    Tables are written concurrently; each text export is then built from the
+    written table, so it is never recomputed and always matches it.  Returns
+    one row per table: ``table_name`` and ``row_count`` read back from the
+    committed files, and ``stamp``.
     """
     base = f"{root.rstrip('/')}/{stamp}"
     run_id = uuid.uuid4().hex
     run_dir = f"{base}/runs/{run_id}"
-    for name, df in tables.items():
-        write_table(df, f"{run_dir}/{name}")
-    for name, (df, single, order) in (exports or {}).items():
-        write_export(df, f"{run_dir}/export/{name}", single, order)
+    with _CaseSensitive(spark, any(_case_collision(df) for df in tables.values())):
+        _run_all([lambda n=n, df=df: df.write.mode("overwrite").parquet(f"{run_dir}/{n}")
+                  for n, df in tables.items()], parallelism)
+        if export is not None:
+            jobs = []
+            for n in tables:
+                view, single, order = export(n, spark.read.parquet(f"{run_dir}/{n}"))
+                jobs.append(lambda n=n, v=view, s=single, o=order: write_export(v, f"{run_dir}/export/{n}", s, o))
+            _run_all(jobs, parallelism)
+        counts = _count_rows(spark, run_dir, list(tables), parallelism)
     write_text_file(spark, f"{base}/{POINTER}", run_id)
-    return bundle_row_counts(spark, root, stamp, list(tables))
+    return spark.createDataFrame(
+        [(n, counts[n], stamp) for n in tables], "table_name string, row_count bigint, stamp string"
+    )
+
+
+def _count_rows(spark: SparkSession, run_dir: str, names: list[str], parallelism: int) -> dict[str, int]:
+    """Rows of each written table, counted from the files (Parquet footers make this cheap)."""
+    counts: dict[str, int] = {}
+
+    def count(n: str) -> None:
+        counts[n] = spark.read.parquet(f"{run_dir}/{n}").count()
+
+    _run_all([lambda n=n: count(n) for n in names], parallelism)
+    return counts
 
 
 def committed_run(spark: SparkSession, root: str, stamp: str) -> str:
@@ -164,13 +195,7 @@ def read_bundle(spark: SparkSession, root: str, stamp: str, names: list[str]) ->
 def bundle_row_counts(spark: SparkSession, root: str, stamp: str, names: list[str]) -> DataFrame:
     """Rows per committed table, as ``table_name, row_count, stamp``."""
     run_dir = committed_run(spark, root, stamp)
-    parts = [
-        read_table_at(spark, f"{run_dir}/{n}").select(F.lit(0).alias("_z"))
-        .agg(F.count(F.lit(1)).alias("row_count"))
-        .select(F.lit(n).alias("table_name"), "row_count", F.lit(stamp).alias("stamp"))
-        for n in names
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    with _CaseSensitive(spark, True):
+        counts = _count_rows(spark, run_dir, names, 8)
+    return spark.createDataFrame([(n, counts[n], stamp) for n in names],
+                                 "table_name string, row_count bigint, stamp string")

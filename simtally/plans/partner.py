@@ -35,6 +35,7 @@ from simtally.operators.matrix import (
 )
 from simtally.operators.select import ID_CANDIDATES, day_window, resolve_column
 from simtally.plans.period import ReportPeriod
+from simtally.session import reliable_checkpoint
 
 
 def clean_partner_feed(feed: DataFrame) -> DataFrame:
@@ -66,13 +67,23 @@ def matrix_long(detail: DataFrame) -> DataFrame:
     return day_country_counts(detail)
 
 
+def matrix_cells(detail: DataFrame) -> DataFrame:
+    """Rows per (ga_date, country) over every detail row (undated rows under a null date), checkpointed.
+
+    The matrix needs this small table three times (its column list, the
+    ``Unknown`` check and the cells), so it is materialised once.
+    """
+    counts = detail.groupBy("ga_date", "country").agg(F.count(F.lit(1)).alias("count"))
+    return reliable_checkpoint(counts)
+
+
 def fixed_matrix(detail: DataFrame, categories: Sequence[str]) -> DataFrame:
     """Date-by-country matrix over a fixed country list (``Unknown`` appended when it has dated rows).
 
     Unlisted countries are not filtered before the count, so their dates stay
     as rows (totalling 0 when nothing listed occurred that day).
     """
-    long = matrix_long(detail)
+    long = matrix_cells(detail).where(F.col("ga_date").isNotNull())
     has_unknown = long.where(F.col("country") == F.lit(UNKNOWN)).limit(1).count() > 0
     cols = matrix_columns(categories, [UNKNOWN] if has_unknown else [])
     return pivot_matrix(long, cols)
@@ -84,9 +95,10 @@ def dynamic_matrix_columns(detail: DataFrame) -> DataFrame:
 
 
 def dynamic_matrix(detail: DataFrame) -> DataFrame:
-    """Date-by-country matrix over every observed country in code-point order."""
-    cols = observed_values(detail, "country")
-    return pivot_matrix(matrix_long(detail), cols)
+    """Date-by-country matrix over every observed country (dated or not) in code-point order."""
+    cells = matrix_cells(detail)
+    cols = observed_values(cells, "country")
+    return pivot_matrix(cells.where(F.col("ga_date").isNotNull()), cols)
 
 
 def unlisted_countries(detail: DataFrame, categories: Sequence[str]) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from simtally.functions import clean_id, drop_last_char, month_start
-from simtally.operators.enrich import KEY, clean_master, restrict_to_keys
+from simtally.operators.enrich import KEY, clean_master, lookup_candidates, restrict_to_keys
 from simtally.operators.select import ID_CANDIDATES, resolve_column
 from simtally.plans.main_market import clean_main_feed
 from simtally.plans.period import ReportPeriod
@@ -31,20 +31,26 @@ def quarantine_reason(in_master: str | None = None) -> Column:
     return reason
 
 
-def key_presence(df: DataFrame, table_keys: DataFrame, flag: str, probe: str = KEY) -> DataFrame:
+def key_presence(df: DataFrame, table_keys: DataFrame, flag: str, probe: str = KEY,
+                 short_flag: str | None = None) -> DataFrame:
     """Add boolean ``flag``: whether column ``probe`` of each row is a key of ``table_keys``.
 
-    ``table_keys`` (one ``sim_no`` column) is cut to the keys ``df`` asks for
-    and made distinct, so the join never multiplies rows.
+    With ``short_flag``, also whether the probe without its last character
+    (non-empty probes only) is a key.  ``table_keys`` (one ``sim_no`` column)
+    is cut once to the keys ``df`` can ask for and made distinct; both probes
+    join that one small set, so the join never multiplies rows.
     """
     asked = df.select(F.col(probe).alias(KEY))
-    found = (
-        restrict_to_keys(table_keys.select(KEY), asked)
-        .distinct()
-        .select(F.col(KEY).alias("_found_key"), F.lit(True).alias(flag))
-    )
-    out = df.join(found, F.col(probe) == F.col("_found_key"), "left").drop("_found_key")
-    return out.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+    if short_flag:
+        asked = lookup_candidates(asked)
+    found = restrict_to_keys(table_keys.select(KEY), asked).distinct()
+    out = df.join(found.select(F.col(KEY).alias("_f1"), F.lit(True).alias(flag)), F.col(probe) == F.col("_f1"), "left")
+    out = out.withColumn(flag, F.coalesce(F.col(flag), F.lit(False))).drop("_f1")
+    if short_flag:
+        short = F.when(F.length(probe) > 0, drop_last_char(probe))
+        out = out.join(found.select(F.col(KEY).alias("_f2"), F.lit(True).alias(short_flag)), short == F.col("_f2"), "left")
+        out = out.withColumn(short_flag, F.coalesce(F.col(short_flag), F.lit(False))).drop("_f2")
+    return out
 
 
 def cleaned_keys(table: DataFrame, column: str = "sim_no") -> DataFrame:
@@ -81,13 +87,9 @@ def feed_validation(table_name: str, feed: DataFrame, master: DataFrame, history
         id_col = resolve_column(feed.columns, ID_CANDIDATES)
         iccid = F.col(f"`{id_col}`").cast("string")
         base = grouped.select("_copies", iccid.alias("iccid"), clean_id(iccid).alias(KEY))
-    master_keys = cleaned_keys(master)
-    flagged = key_presence(base, master_keys, "_in_master")
-    found_master = F.col("_in_master")
-    if not main:
-        flagged = flagged.withColumn("_short", F.when(F.length(KEY) > 0, drop_last_char(KEY)))
-        flagged = key_presence(flagged, master_keys, "_short_in_master", probe="_short")
-        found_master = found_master | F.col("_short_in_master")
+    flagged = key_presence(base, cleaned_keys(master), "_in_master",
+                           short_flag=None if main else "_short_in_master")
+    found_master = F.col("_in_master") if main else F.col("_in_master") | F.col("_short_in_master")
     flagged = key_presence(flagged, cleaned_keys(history), "_in_history")
     copies = F.col("_copies")
 
@@ -191,13 +193,8 @@ def history_orphans(market: str, master: DataFrame, history: DataFrame, fallback
         .select(clean_id("sim_no").alias(KEY), month_start("activation_date").alias("month"))
         .groupBy(KEY, "month").agg(F.count(F.lit(1)).alias("_n"))
     )
-    master_keys = cleaned_keys(master)
-    flagged = key_presence(per_key, master_keys, "_found")
-    found = F.col("_found")
-    if fallback:
-        flagged = flagged.withColumn("_short", F.when(F.length(KEY) > 0, drop_last_char(KEY)))
-        flagged = key_presence(flagged, master_keys, "_short_found", probe="_short")
-        found = found | F.col("_short_found")
+    flagged = key_presence(per_key, cleaned_keys(master), "_found", short_flag="_short_found" if fallback else None)
+    found = F.col("_found") | F.col("_short_found") if fallback else F.col("_found")
     orphan = F.col(KEY).isNull() | ~found
     return flagged.groupBy("month").agg(
         F.sum("_n").cast("bigint").alias("rows"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC so timestamps never shift, AQE so joins
 # pick broadcast or sort-merge from measured sizes and split skewed
@@ -58,3 +58,15 @@ def new_run_folder(spark: SparkSession, job: str, root: str | None = None) -> st
     base = (root or shared_folder(spark)).rstrip("/")
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{base}/{job}/run-{stamp}-{uuid.uuid4().hex[:12]}"
+
+
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` into the shared checkpoint folder and cut its lineage.
+
+    Used for small intermediate results that several later steps read, so
+    the expensive plan behind them runs once and survives lost executors.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(shared_folder(df.sparkSession))
+    return df.checkpoint(eager=True)

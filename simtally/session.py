@@ -45,9 +45,10 @@ def shared_folder(spark: SparkSession) -> str:
 
     Job outputs that must survive lost executors are written here; the
     setting is required because a machine-local folder would not be visible
-    to every executor.
+    to every executor.  A folder set on the context with
+    ``SparkContext.setCheckpointDir`` is used when the setting is absent.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; it must name a shared folder")
     return root.rstrip("/")
@@ -67,6 +68,6 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     the expensive plan behind them runs once and survives lost executors.
     """
     sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None:
+    if not sc.getCheckpointDir():
         sc.setCheckpointDir(shared_folder(df.sparkSession))
     return df.checkpoint(eager=True)

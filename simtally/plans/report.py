@@ -48,43 +48,58 @@ def _label_total(key: str) -> F.Column:
     return F.when(F.col("is_total"), F.lit(GRAND_TOTAL))
 
 
+# Sort columns of an export are carried under this prefix and dropped after
+# sorting; names are compared case-insensitively, so a plain "day" would
+# also remove the displayed "Day".
+_SORT_PREFIX = "__sort_"
+
+
+def _sort_names(*cols: str) -> list[str]:
+    return [_SORT_PREFIX + c for c in cols]
+
+
+def _sort_keys(*cols: str) -> list[F.Column]:
+    return [F.col(c).alias(_SORT_PREFIX + c) for c in cols]
+
+
 def export_view(name: str, df: DataFrame, period: ReportPeriod | None) -> tuple[DataFrame, bool, list[str] | None]:
     """Display text of a result table: dd-MM-yyyy dates, 'Grand Total' rows and period headers."""
     if name.endswith("_detail"):
         return df.select("sim_no", format_date("ga_date").alias("ga_date"), "country"), False, None
     if name in ("daily_summary", "segment_daily_summary"):
         date = F.coalesce(format_date("ga_date"), F.lit(GRAND_TOTAL))
-        view = df.select("is_total", "ga_date", date.alias("Date"), F.col("count").alias("Count"))
-        return view, True, ["is_total", "ga_date"]
+        view = df.select(*_sort_keys("is_total", "ga_date"), date.alias("Date"), F.col("count").alias("Count"))
+        return view, True, _sort_names("is_total", "ga_date")
     if name.endswith("country_yoy"):
         view = df.select(
-            "position",
+            *_sort_keys("position"),
             F.coalesce(F.col("country"), F.lit(GRAND_TOTAL)).alias("Country"),
             F.col("current_count").alias(period.current_label),
             F.col("prior_count").alias(period.prior_label),
             F.col("gap").alias("Gap"),
             F.col("pct_change").alias("% Change"),
         )
-        return view, True, ["position"]
+        return view, True, _sort_names("position")
     if name.endswith("daily_yoy"):
         view = df.select(
-            "is_total", "day",
+            *_sort_keys("is_total", "day"),
             F.coalesce(F.col("day").cast("string"), F.lit(GRAND_TOTAL)).alias("Day"),
             F.col("current_count").alias(period.current_month_label),
             F.col("prior_count").alias(period.prior_month_label),
             F.col("diff").alias("Diff"),
         )
-        return view, True, ["is_total", "day"]
+        return view, True, _sort_names("is_total", "day")
     if name.endswith("_matrix"):
         countries = [c for c in df.columns if c not in ("ga_date", "grand_total", "is_total")]
         slots = [f"_c{i}" for i in range(len(countries))]
         positional = df.toDF("ga_date", *slots, "grand_total", "is_total")
         view = positional.select(
-            "is_total", "ga_date",
+            *_sort_keys("is_total", "ga_date"),
             F.coalesce(format_date("ga_date"), F.lit(GRAND_TOTAL)).alias("Date"),
             *slots, F.col("grand_total").alias(GRAND_TOTAL),
         )
-        return view.toDF("is_total", "ga_date", "Date", *countries, GRAND_TOTAL), True, ["is_total", "ga_date"]
+        order = _sort_names("is_total", "ga_date")
+        return view.toDF(*order, "Date", *countries, GRAND_TOTAL), True, order
     return df, False, None
 
 
@@ -93,8 +108,7 @@ def display_export(period: ReportPeriod | None):
     def build(name: str, df: DataFrame):
         view, single, order = export_view(name, df, period)
         if order:
-            hidden = [c for c in ("is_total", "ga_date", "day", "position") if c in order]
-            view = view.orderBy(*order).drop(*hidden)
+            view = view.orderBy(*order).drop(*order)
         return view, single, None
     return build
 

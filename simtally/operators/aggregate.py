@@ -47,9 +47,29 @@ def append_total_row(body: DataFrame, total: DataFrame) -> DataFrame:
 
 
 def with_total(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """Body rows flagged ``is_total`` false plus their total row."""
-    body = df.withColumn("is_total", F.lit(False))
-    return append_total_row(body, grand_total(df, key, columns))
+    """``key``, ``columns`` and ``is_total``: the rows of ``df`` plus one total row.
+
+    ``df`` holds one row per key.  Body and total come from one ``rollup``
+    over ``df``, so the plan that produces ``df`` runs once (a separate total
+    aggregation would run it a second time).  A zero seed row makes the total
+    row exist, with zeros, when ``df`` is empty; the seed's own body group is
+    dropped.
+    """
+    key_type = df.schema[key].dataType
+    body = df.select(key, *[F.col(c).cast("bigint").alias(c) for c in columns], F.lit(False).alias("_seed"))
+    seed = df.sparkSession.range(1).select(
+        F.lit(None).cast(key_type).alias(key), *[F.lit(0).cast("bigint").alias(c) for c in columns],
+        F.lit(True).alias("_seed"),
+    )
+    rolled = body.unionByName(seed).rollup(key).agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in columns],
+        F.grouping_id().alias("_level"),
+        F.min("_seed").alias("_only_seed"),
+    )
+    is_total = F.col("_level") == F.lit(1)
+    return rolled.where(is_total | ~F.col("_only_seed")).select(
+        F.when(~is_total, F.col(key)).alias(key), *columns, is_total.alias("is_total")
+    )
 
 
 def total_ratio(df: DataFrame, gap_col: str, base_col: str, out: str = "pct_change") -> DataFrame:

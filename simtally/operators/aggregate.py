@@ -34,16 +34,8 @@ def period_align(current: DataFrame, prior: DataFrame, key: str,
     )
 
 
-def grand_total(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """One total row: ``key`` null, ``is_total`` true and each column summed (0 on empty input)."""
-    key_type = df.schema[key].dataType.simpleString()
-    sums = [F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in columns]
-    return df.agg(*sums).select(F.lit(None).cast(key_type).alias(key), *columns, F.lit(True).alias("is_total"))
 
 
-def append_total_row(body: DataFrame, total: DataFrame) -> DataFrame:
-    """Union by column name; columns missing on one side become null."""
-    return body.unionByName(total, allowMissingColumns=True)
 
 
 def with_total(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
@@ -116,8 +108,3 @@ def daily_table(aligned: DataFrame, key: str = "day") -> DataFrame:
     aligned = aligned.withColumn("diff", gap("current_count", "prior_count"))
     table = with_total(aligned, key, ["current_count", "prior_count", "diff"])
     return table.select(key, "current_count", "prior_count", "diff", "is_total")
-
-
-def sort_by_key(df: DataFrame, key: str) -> DataFrame:
-    """Ascending by key with the total row last."""
-    return df.orderBy(F.col("is_total"), F.col(key))

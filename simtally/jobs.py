@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from simtally.operators.enrich import KEY, clean_master, country_dimension
-from simtally.operators.matrix import USA_MATRIX_COUNTRIES, day_country_counts
+from simtally.operators.matrix import USA_MATRIX_COUNTRIES
 from simtally.operators.select import DATE_CANDIDATES, ID_CANDIDATES, resolve_column
 from simtally.plans import history as hist
 from simtally.plans import main_market as mm
@@ -173,6 +173,10 @@ def _detail(spark: SparkSession, source_dir: str, market: str) -> DataFrame:
     return pt.partner_detail(*market_tables(spark, source_dir, market))
 
 
+def _counts(spark: SparkSession, source_dir: str, market: str) -> DataFrame:
+    return pt.partner_counts(*market_tables(spark, source_dir, market))
+
+
 def usa_partner_detail(spark: SparkSession, source_dir: str) -> DataFrame:
     """USA feed ids with every activation date and the resolved country."""
     return _detail(spark, source_dir, "usa")
@@ -185,32 +189,32 @@ def tha_partner_detail(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def usa_country_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     """USA date-by-country matrix over the fixed country list."""
-    return pt.fixed_matrix(_detail(spark, source_dir, "usa"), USA_MATRIX_COUNTRIES)
+    return pt.fixed_matrix(_counts(spark, source_dir, "usa"), USA_MATRIX_COUNTRIES)
 
 
 def tha_country_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     """THA date-by-country matrix over every observed country."""
-    return pt.dynamic_matrix(_detail(spark, source_dir, "tha"))
+    return pt.dynamic_matrix(_counts(spark, source_dir, "tha"))
 
 
 def tha_matrix_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Country columns of the THA matrix with their positions."""
-    return pt.dynamic_matrix_columns(_detail(spark, source_dir, "tha"))
+    return pt.dynamic_matrix_columns(_counts(spark, source_dir, "tha"))
 
 
 def tha_country_day_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """THA matrix cells in long form."""
-    return day_country_counts(_detail(spark, source_dir, "tha"))
+    return pt.matrix_long(_counts(spark, source_dir, "tha"))
 
 
 def usa_country_day_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """USA matrix cells in long form, every country included."""
-    return day_country_counts(_detail(spark, source_dir, "usa"))
+    return pt.matrix_long(_counts(spark, source_dir, "usa"))
 
 
 def usa_unlisted_countries(spark: SparkSession, source_dir: str) -> DataFrame:
     """USA detail rows per country missing from the fixed matrix list."""
-    return pt.unlisted_countries(_detail(spark, source_dir, "usa"), USA_MATRIX_COUNTRIES)
+    return pt.unlisted_countries(_counts(spark, source_dir, "usa"), USA_MATRIX_COUNTRIES)
 
 
 def partner_match_audit(spark: SparkSession, source_dir: str) -> DataFrame:

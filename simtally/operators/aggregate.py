@@ -108,3 +108,35 @@ def daily_table(aligned: DataFrame, key: str = "day") -> DataFrame:
     aligned = aligned.withColumn("diff", gap("current_count", "prior_count"))
     table = with_total(aligned, key, ["current_count", "prior_count", "diff"])
     return table.select(key, "current_count", "prior_count", "diff", "is_total")
+
+
+# Rows re-created by one task from one count: larger counts are cut into
+# chunks of this size, and the chunks are spread over tasks before expanding.
+EXPAND_CHUNK_ROWS = 100_000
+
+
+def _shuffle_partitions(df: DataFrame) -> int:
+    value = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
+    return int(value) if str(value).isdigit() else 200
+
+
+def expand_counts(counts: DataFrame, weight: str = "n", chunk_rows: int = EXPAND_CHUNK_ROWS) -> DataFrame:
+    """One row per unit of ``weight``: the rows that ``counts`` counted, without ``weight``.
+
+    Counts are cut into chunks of at most ``chunk_rows`` and the chunks are
+    hash-partitioned over ``spark.sql.shuffle.partitions`` tasks before they
+    are expanded, so one key holding a large share of the rows is re-created
+    by many tasks, not one.  Rows with a
+    zero or null count produce nothing.
+    """
+    cols = [c for c in counts.columns if c != weight]
+    w = F.col(weight).cast("bigint")
+    last_chunk = F.floor((w - F.lit(1)) / F.lit(chunk_rows)).cast("bigint")
+    chunks = counts.where(w > 0).select(
+        *cols, w.alias("_w"), F.explode(F.sequence(F.lit(0).cast("bigint"), last_chunk)).alias("_chunk")
+    )
+    # An explicit partition count: adaptive execution would otherwise merge
+    # the few small chunk rows into one task before they are expanded.
+    spread = chunks.repartition(_shuffle_partitions(counts), *[F.col(c) for c in cols], F.col("_chunk"))
+    size = F.least(F.lit(chunk_rows).cast("bigint"), F.col("_w") - F.col("_chunk") * F.lit(chunk_rows))
+    return spread.select(*cols, F.explode(F.sequence(F.lit(1).cast("bigint"), size)).alias("_i")).drop("_i")

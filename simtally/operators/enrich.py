@@ -157,10 +157,6 @@ def clean_history(history: DataFrame) -> DataFrame:
     )
 
 
-def history_date_lookup(df: DataFrame, history: DataFrame, key: str = KEY) -> DataFrame:
-    """Every recorded activation day by exact key (one row per match, one null row without)."""
-    dates = history.select(key, F.col("activation_day").alias("ga_date"))
-    return df.join(dates, key, "left")
 
 
 def fact_counts(df: DataFrame, keys: Sequence[str], weight: str = "n") -> DataFrame:

@@ -20,12 +20,14 @@ USA_MATRIX_COUNTRIES = (
 )
 
 
-def day_country_counts(detail: DataFrame, row: str = "ga_date", column: str = "country") -> DataFrame:
-    """Long form of the matrix: rows per (date, country) over dated rows."""
+def day_country_counts(detail: DataFrame, row: str = "ga_date", column: str = "country",
+                       weight: str | None = None) -> DataFrame:
+    """Long form of the matrix: rows (or the sum of ``weight``) per (date, country) over dated rows."""
+    measure = F.sum(weight) if weight else F.count(F.lit(1))
     return (
         detail.where(F.col(row).isNotNull())
         .groupBy(row, column)
-        .agg(F.count(F.lit(1)).alias("count"))
+        .agg(measure.cast("bigint").alias("count"))
     )
 
 

@@ -14,14 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from simtally.functions import clean_id
-from simtally.operators.aggregate import yoy_table
+from simtally.operators.aggregate import expand_counts, yoy_table
 from simtally.operators.enrich import (
     KEY,
     clean_history,
     country_dimension,
     fact_counts,
     fallback_lookup,
-    history_date_lookup,
     lookup_candidates,
     restrict_to_keys,
 )
@@ -54,62 +53,84 @@ def resolve_countries(keys: DataFrame, master: DataFrame, kind_col: str | None =
     return fallback_lookup(keys, dim, kind_col=kind_col)
 
 
-def partner_detail(feed: DataFrame, master: DataFrame, history: DataFrame) -> DataFrame:
-    """One row per feed row and matching history row (a null-date row when none), with country."""
+def partner_counts(feed: DataFrame, master: DataFrame, history: DataFrame) -> DataFrame:
+    """Detail rows counted per (sim_no, ga_date, country), as ``n``, without creating them.
+
+    Feed rows are counted per cleaned id and history rows per (id, day)
+    before they meet, so an id repeated many times in the feed or the
+    history is a single row on each side of the join.  ``n`` = feed rows x
+    history rows of that day; an id without history (or a null id) has one
+    null-day row with ``n`` = its feed rows.
+    """
     feed_keys = clean_partner_feed(feed)
-    resolved = resolve_countries(feed_keys, master)
+    per_key = fact_counts(feed_keys, [KEY], "feed_rows")
+    resolved = resolve_countries(per_key, master)
     hist = restrict_to_keys(clean_history(history).select(KEY, "activation_day"), feed_keys)
-    return history_date_lookup(resolved, hist).select(KEY, "ga_date", "country")
+    days = fact_counts(hist, [KEY, "activation_day"], "hist_rows")
+    n = F.col("feed_rows") * F.coalesce(F.col("hist_rows"), F.lit(1))
+    return resolved.join(days, KEY, "left").select(
+        KEY, F.col("activation_day").alias("ga_date"), "country", n.cast("bigint").alias("n")
+    )
+
 
+def partner_detail(feed: DataFrame, master: DataFrame, history: DataFrame) -> DataFrame:
+    """One row per feed row and matching history row (a null-date row when none), with country.
+
+    Built by expanding :func:`partner_counts` in bounded chunks, so a SIM
+    holding a large share of the history does not land in one task.
+    """
+    return expand_counts(partner_counts(feed, master, history))
 
-def matrix_long(detail: DataFrame) -> DataFrame:
-    """Matrix cells in long form: rows per dated (ga_date, country)."""
-    return day_country_counts(detail)
 
+def matrix_long(counts: DataFrame) -> DataFrame:
+    """Matrix cells in long form: detail rows per dated (ga_date, country), from :func:`partner_counts`."""
+    return day_country_counts(counts, weight="n")
 
-def matrix_cells(detail: DataFrame) -> DataFrame:
-    """Rows per (ga_date, country) over every detail row (undated rows under a null date), checkpointed.
+
+def matrix_cells(counts: DataFrame) -> DataFrame:
+    """Rows per (ga_date, country) over all counted rows (undated rows under a null date), checkpointed.
 
     The matrix needs this small table three times (its column list, the
     ``Unknown`` check and the cells), so it is materialised once.
     """
-    counts = detail.groupBy("ga_date", "country").agg(F.count(F.lit(1)).alias("count"))
-    return reliable_checkpoint(counts)
+    cells = counts.groupBy("ga_date", "country").agg(F.sum("n").cast("bigint").alias("count"))
+    return reliable_checkpoint(cells)
 
 
-def fixed_matrix(detail: DataFrame, categories: Sequence[str]) -> DataFrame:
+def fixed_matrix(counts: DataFrame, categories: Sequence[str]) -> DataFrame:
     """Date-by-country matrix over a fixed country list (``Unknown`` appended when it has dated rows).
 
     Unlisted countries are not filtered before the count, so their dates stay
     as rows (totalling 0 when nothing listed occurred that day).
     """
-    long = matrix_cells(detail).where(F.col("ga_date").isNotNull())
+    long = matrix_cells(counts).where(F.col("ga_date").isNotNull())
     has_unknown = long.where(F.col("country") == F.lit(UNKNOWN)).limit(1).count() > 0
     cols = matrix_columns(categories, [UNKNOWN] if has_unknown else [])
     return pivot_matrix(long, cols)
 
 
-def dynamic_matrix_columns(detail: DataFrame) -> DataFrame:
+def dynamic_matrix_columns(counts: DataFrame) -> DataFrame:
     """Country columns of the all-countries matrix: every distinct country, sorted."""
-    return distinct_categories(detail, "country")
+    return distinct_categories(counts, "country")
 
 
-def dynamic_matrix(detail: DataFrame) -> DataFrame:
+def dynamic_matrix(counts: DataFrame) -> DataFrame:
     """Date-by-country matrix over every observed country (dated or not) in code-point order."""
-    cells = matrix_cells(detail)
+    cells = matrix_cells(counts)
     cols = observed_values(cells, "country")
     return pivot_matrix(cells.where(F.col("ga_date").isNotNull()), cols)
 
 
-def unlisted_countries(detail: DataFrame, categories: Sequence[str]) -> DataFrame:
-    """Rows per country missing from ``categories``, split into dated and undated rows."""
+def unlisted_countries(counts: DataFrame, categories: Sequence[str]) -> DataFrame:
+    """Detail rows per country missing from ``categories``, split into dated and undated rows."""
     listed = list(dict.fromkeys([*categories, UNKNOWN]))
+    zero = F.lit(0).cast("bigint")
     return (
-        detail.where(~F.col("country").isin(listed))
+        counts.where(~F.col("country").isin(listed))
         .groupBy("country")
         .agg(
-            F.count(F.col("ga_date")).alias("dated_rows"),
-            F.count(F.when(F.col("ga_date").isNull(), F.lit(1))).alias("undated_rows"),
+            F.coalesce(F.sum(F.when(F.col("ga_date").isNotNull(), F.col("n"))), zero).cast("bigint").alias("dated_rows"),
+            F.coalesce(F.sum(F.when(F.col("ga_date").isNull(), F.col("n"))), zero).cast("bigint").alias("undated_rows"),
         )
     )
 

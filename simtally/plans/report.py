@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from simtally.functions import format_date
+from simtally.operators.aggregate import expand_counts
 from simtally.operators.matrix import USA_MATRIX_COUNTRIES
 from simtally.plans.main_market import MainMarket
-from simtally.plans.partner import dynamic_matrix, fixed_matrix, partner_detail
+from simtally.plans.partner import dynamic_matrix, fixed_matrix, partner_counts
 from simtally.plans.period import ReportPeriod
 from simtally.sources.bundle import write_bundle
 
@@ -34,14 +35,15 @@ def main_market_tables(main: MainMarket) -> dict[str, DataFrame]:
 
 def partner_market_tables(market: str, feed: DataFrame, master: DataFrame, history: DataFrame,
                           categories: tuple[str, ...] | None = None) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Detail and matrix of one partner market, and the persisted detail (caller unpersists).
+    """Detail and matrix of one partner market, and the persisted counts behind both (caller unpersists).
 
     With ``categories`` the matrix has those country columns, otherwise every
-    observed country.
+    observed country.  Both tables come from the same per-(id, day, country)
+    counts: the detail expands them, the matrix sums them.
     """
-    detail = partner_detail(feed, master, history).persist(StorageLevel.MEMORY_AND_DISK)
-    matrix = fixed_matrix(detail, categories) if categories else dynamic_matrix(detail)
-    return {f"{market}_partner_detail": detail, f"{market}_country_matrix": matrix}, detail
+    counts = partner_counts(feed, master, history).persist(StorageLevel.MEMORY_AND_DISK)
+    matrix = fixed_matrix(counts, categories) if categories else dynamic_matrix(counts)
+    return {f"{market}_partner_detail": expand_counts(counts), f"{market}_country_matrix": matrix}, counts
 
 
 def _label_total(key: str) -> F.Column:
@@ -129,12 +131,12 @@ def activation_report(spark: SparkSession, markets: Mapping[str, tuple[DataFrame
     """
     eu_feed, eu_master, eu_history = markets["eu"]
     main = MainMarket.from_tables(eu_feed, eu_master, eu_history, period).persist()
-    usa_tables, usa_detail = partner_market_tables("usa", *markets["usa"], categories=USA_MATRIX_COUNTRIES)
-    tha_tables, tha_detail = partner_market_tables("tha", *markets["tha"])
+    usa_tables, usa_counts = partner_market_tables("usa", *markets["usa"], categories=USA_MATRIX_COUNTRIES)
+    tha_tables, tha_counts = partner_market_tables("tha", *markets["tha"])
     try:
         tables = {**main_market_tables(main), **usa_tables, **tha_tables}
         return write_report(spark, tables, root, main.period.stamp, main.period)
     finally:
         main.unpersist()
-        usa_detail.unpersist()
-        tha_detail.unpersist()
+        usa_counts.unpersist()
+        tha_counts.unpersist()

@@ -41,10 +41,6 @@ def restrict_to_keys(df: DataFrame, keys: DataFrame, key: str = KEY) -> DataFram
     return df.join(keys.select(key).where(F.col(key).isNotNull()).distinct(), key, "left_semi")
 
 
-def master_enrich(facts: DataFrame, master: DataFrame, key: str = KEY) -> DataFrame:
-    """Left join facts to cleaned master rows; repeated master keys multiply rows."""
-    cols = [c for c in ("country", "group_name", "in_segment") if c in master.columns]
-    return facts.join(master.select(key, *cols), key, "left")
 
 
 def master_counts(master: DataFrame, keys: DataFrame | None = None, key: str = KEY) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from simtally.functions import clean_id, parse_date
-from simtally.operators.aggregate import count_by, daily_table, with_total, yoy_table
+from simtally.operators.aggregate import count_by, daily_table, expand_counts, with_total, yoy_table
 from simtally.operators.enrich import (
     KEY,
     clean_history,
@@ -24,15 +24,12 @@ from simtally.operators.enrich import (
     enrich_counts,
     fact_counts,
     master_counts,
-    master_enrich,
-    restrict_to_keys,
 )
 from simtally.operators.select import (
     DATE_CANDIDATES,
     ID_CANDIDATES,
     day_cutoff_filter,
     day_window,
-    outside_segment,
     resolve_columns,
 )
 from simtally.plans.period import ReportPeriod, report_anchor
@@ -69,25 +66,30 @@ def prior_period_scan(history: DataFrame, period: ReportPeriod) -> DataFrame:
     return clean_history(window)
 
 
-def _detail(feed_clean: DataFrame, master_clean: DataFrame, segment: str) -> DataFrame:
+def _detail(feed_clean: DataFrame, master_clean: DataFrame, segment: str,
+            counts_of_master: DataFrame | None = None) -> DataFrame:
+    """Feed rows x matching master rows of one segment side, as (sim_no, ga_date, country).
+
+    Feed rows are counted per (id, date) and master rows per (id, country,
+    segment flag) before the join; the joined counts are then expanded in
+    bounded chunks, so an id repeated many times on either side is neither
+    shuffled row by row nor expanded by a single task.
+    """
     facts = feed_clean.select(KEY, "ga_date")
-    master = restrict_to_keys(master_clean.select(KEY, "country", "in_segment"), facts)
-    joined = master_enrich(facts, master)
-    if segment == "outside":
-        kept = joined.where(outside_segment("in_segment"))
-    else:
-        kept = joined.where(F.col("in_segment"))
-    return kept.select(KEY, "ga_date", "country")
+    mc = counts_of_master if counts_of_master is not None else relevant_master_counts(master_clean, facts)
+    enriched = enrich_counts(fact_counts(facts, [KEY, "ga_date"]), mc, segment)
+    return expand_counts(enriched.select(KEY, "ga_date", "country", "n"))
 
 
-def main_detail(feed_clean: DataFrame, master_clean: DataFrame) -> DataFrame:
+def main_detail(feed_clean: DataFrame, master_clean: DataFrame, counts_of_master: DataFrame | None = None) -> DataFrame:
     """Feed rows with master country, outside the segment (unmatched rows included)."""
-    return _detail(feed_clean, master_clean, "outside")
+    return _detail(feed_clean, master_clean, "outside", counts_of_master)
 
 
-def segment_detail(feed_clean: DataFrame, master_clean: DataFrame) -> DataFrame:
+def segment_detail(feed_clean: DataFrame, master_clean: DataFrame,
+                   counts_of_master: DataFrame | None = None) -> DataFrame:
     """Feed rows whose matching master row is in the segment."""
-    return _detail(feed_clean, master_clean, "inside")
+    return _detail(feed_clean, master_clean, "inside", counts_of_master)
 
 
 def relevant_master_counts(master_clean: DataFrame, *facts: DataFrame) -> DataFrame:
@@ -202,10 +204,10 @@ class MainMarket:
         self._cached.clear()
 
     def main_detail(self) -> DataFrame:
-        return main_detail(self.feed, self.master)
+        return main_detail(self.feed, self.master, self.counts_of_master)
 
     def segment_detail(self) -> DataFrame:
-        return segment_detail(self.feed, self.master)
+        return segment_detail(self.feed, self.master, self.counts_of_master)
 
     def country_yoy(self, segment: str = "outside") -> DataFrame:
         return country_yoy(self.feed, self.master, self.prior, segment, self.counts_of_master)

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import io
 import re
+import sys
 import zipfile
 from collections.abc import Iterator, Mapping, Sequence
 from xml.etree import ElementTree as ET
@@ -161,6 +162,20 @@ def _batch(cols: dict[str, list]) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict(cols, schema=_ARROW_SCHEMA)
 
 
+def _ship_decoder() -> None:
+    """Send the decoder's code with each task instead of importing it on the executors.
+
+    The decoder and the header matching it uses are pickled by value, so
+    executors need only the standard library and pyarrow, not this package.
+    """
+    from pyspark import cloudpickle
+
+    from simtally.operators import select
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    cloudpickle.register_pickle_by_value(select)
+
+
 def workbook_sheet_scan(spark: SparkSession, folder: str, sheets: Mapping[str, bool] | Sequence[str],
                         file_glob: str = "*.xlsx") -> DataFrame:
     """All-text rows of the named sheets of every workbook in ``folder``.
@@ -171,6 +186,7 @@ def workbook_sheet_scan(spark: SparkSession, folder: str, sheets: Mapping[str, b
     the date cell, with spreadsheet null tokens read as null.
     """
     wanted = dict(sheets) if isinstance(sheets, Mapping) else {s: False for s in sheets}
+    _ship_decoder()
     files = spark.read.format("binaryFile").option("pathGlobFilter", file_glob).load(folder)
     files = files.select("path", "content")
 

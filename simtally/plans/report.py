@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor, wait
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -127,16 +128,31 @@ def activation_report(spark: SparkSession, markets: Mapping[str, tuple[DataFrame
 
     ``markets`` maps 'eu', 'usa' and 'tha' to (feed, master, history).
     Feed headers are resolved first, so a missing column fails the job
-    before anything is written.
+    before anything is written.  The three markets are prepared (report
+    anchor, matrix column lists) concurrently, as independent Spark jobs.
     """
     eu_feed, eu_master, eu_history = markets["eu"]
-    main = MainMarket.from_tables(eu_feed, eu_master, eu_history, period).persist()
-    usa_tables, usa_counts = partner_market_tables("usa", *markets["usa"], categories=USA_MATRIX_COUNTRIES)
-    tha_tables, tha_counts = partner_market_tables("tha", *markets["tha"])
+    held: list = []
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        main_f = pool.submit(lambda: MainMarket.from_tables(eu_feed, eu_master, eu_history, period).persist())
+        usa_f = pool.submit(partner_market_tables, "usa", *markets["usa"], categories=USA_MATRIX_COUNTRIES)
+        tha_f = pool.submit(partner_market_tables, "tha", *markets["tha"])
+        futures = (main_f, usa_f, tha_f)
+        wait(futures)
     try:
+        for f in futures:
+            if f.exception() is None:
+                held.append(f.result())
+        for f in futures:
+            f.result()
+        main = main_f.result()
+        usa_tables, _ = usa_f.result()
+        tha_tables, _ = tha_f.result()
         tables = {**main_market_tables(main), **usa_tables, **tha_tables}
         return write_report(spark, tables, root, main.period.stamp, main.period)
     finally:
-        main.unpersist()
-        usa_counts.unpersist()
-        tha_counts.unpersist()
+        for item in held:
+            if isinstance(item, MainMarket):
+                item.unpersist()
+            else:
+                item[1].unpersist()

@@ -84,13 +84,13 @@ def feed_header_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
 def main_detail(spark: SparkSession, source_dir: str) -> DataFrame:
     """Main feed rows with master country, outside the segment."""
     feed, master, _ = market_tables(spark, source_dir, "eu")
-    return mm.main_detail(mm.clean_main_feed(feed), clean_master(master))
+    return mm.main_detail(*mm.feed_only(mm.clean_main_feed(feed), clean_master(master)))
 
 
 def segment_detail(spark: SparkSession, source_dir: str) -> DataFrame:
     """Main feed rows whose master group is the segment."""
     feed, master, _ = market_tables(spark, source_dir, "eu")
-    return mm.segment_detail(mm.clean_main_feed(feed), clean_master(master))
+    return mm.segment_detail(*mm.feed_only(mm.clean_main_feed(feed), clean_master(master)))
 
 
 def prior_period_scan(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -126,7 +126,7 @@ def daily_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 def segment_daily_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Segment detail rows per valid date, with a grand total."""
     feed, master, _ = market_tables(spark, source_dir, "eu")
-    return mm.segment_daily_summary(mm.clean_main_feed(feed), clean_master(master))
+    return mm.segment_daily_summary(*mm.feed_only(mm.clean_main_feed(feed), clean_master(master)))
 
 
 def eu_country_day_counts(spark: SparkSession, source_dir: str) -> DataFrame:

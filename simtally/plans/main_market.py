@@ -66,8 +66,38 @@ def prior_period_scan(history: DataFrame, period: ReportPeriod) -> DataFrame:
     return clean_history(window)
 
 
-def _detail(feed_clean: DataFrame, master_clean: DataFrame, segment: str,
-            counts_of_master: DataFrame | None = None) -> DataFrame:
+def side_counts(feed_clean: DataFrame, prior: DataFrame | None = None) -> DataFrame:
+    """Rows per (sim_no, day, current flag): the feed as the current side, the prior window as the other.
+
+    Every main-market table is computed from this one small table, and the
+    ids that trim the master are read from it too, so the feed and the
+    prior-year window are each scanned once per job.  ``day`` is the feed's
+    parsed date or the history row's calendar day (null when missing).
+    """
+    sides = feed_clean.select(KEY, F.col("ga_date").alias("day"), F.lit(True).alias("_current"))
+    if prior is not None:
+        sides = sides.unionByName(
+            prior.select(KEY, F.col("activation_day").alias("day"), F.lit(False).alias("_current"))
+        )
+    return fact_counts(sides, [KEY, "day", "_current"])
+
+
+def relevant_master_counts(master_clean: DataFrame, counts: DataFrame) -> DataFrame:
+    """Master rows per (id, country, segment flag), only for ids present in ``counts``.
+
+    The ids are read from the counted rows (through their count), so the
+    optimizer keeps the counting step intact and the shuffle that counts
+    is shared with the tables that use ``counts``: the inputs are scanned
+    once.
+    """
+    return master_counts(master_clean, counts.where(F.col("n") > 0).select(KEY))
+
+
+def _current_rows(counts: DataFrame) -> DataFrame:
+    return counts.where(F.col("_current")).select(KEY, F.col("day").alias("ga_date"), "n")
+
+
+def _detail(counts: DataFrame, counts_of_master: DataFrame, segment: str) -> DataFrame:
     """Feed rows x matching master rows of one segment side, as (sim_no, ga_date, country).
 
     Feed rows are counted per (id, date) and master rows per (id, country,
@@ -75,44 +105,29 @@ def _detail(feed_clean: DataFrame, master_clean: DataFrame, segment: str,
     bounded chunks, so an id repeated many times on either side is neither
     shuffled row by row nor expanded by a single task.
     """
-    facts = feed_clean.select(KEY, "ga_date")
-    mc = counts_of_master if counts_of_master is not None else relevant_master_counts(master_clean, facts)
-    enriched = enrich_counts(fact_counts(facts, [KEY, "ga_date"]), mc, segment)
+    enriched = enrich_counts(_current_rows(counts), counts_of_master, segment)
     return expand_counts(enriched.select(KEY, "ga_date", "country", "n"))
 
 
-def main_detail(feed_clean: DataFrame, master_clean: DataFrame, counts_of_master: DataFrame | None = None) -> DataFrame:
+def main_detail(counts: DataFrame, counts_of_master: DataFrame) -> DataFrame:
     """Feed rows with master country, outside the segment (unmatched rows included)."""
-    return _detail(feed_clean, master_clean, "outside", counts_of_master)
+    return _detail(counts, counts_of_master, "outside")
 
 
-def segment_detail(feed_clean: DataFrame, master_clean: DataFrame,
-                   counts_of_master: DataFrame | None = None) -> DataFrame:
+def segment_detail(counts: DataFrame, counts_of_master: DataFrame) -> DataFrame:
     """Feed rows whose matching master row is in the segment."""
-    return _detail(feed_clean, master_clean, "inside", counts_of_master)
-
-
-def relevant_master_counts(master_clean: DataFrame, *facts: DataFrame) -> DataFrame:
-    """Master rows per (id, country, segment flag), only for ids present in ``facts``."""
-    keys = facts[0].select(KEY)
-    for f in facts[1:]:
-        keys = keys.unionByName(f.select(KEY))
-    return master_counts(master_clean, keys)
+    return _detail(counts, counts_of_master, "inside")
 
 
-def _two_period_counts(current: DataFrame, prior: DataFrame, key: str, mc: DataFrame, segment: str,
-                       current_key: str, prior_key: str) -> DataFrame:
-    """``key, current_count, prior_count`` from one join of side-tagged per-id counts with the master.
+def _two_period_counts(counts: DataFrame, key: str, mc: DataFrame, segment: str, key_expr: str) -> DataFrame:
+    """``key, current_count, prior_count`` from one join of the side counts with the master counts.
 
-    ``current_key`` / ``prior_key`` are the expressions giving ``key`` on
-    each side (null keys are dropped); the master counts are joined once for
-    both periods.
+    ``key_expr`` gives ``key`` from a side-count row (``"NULL"`` when the key
+    is the master country); rows whose key is null are dropped.  Both
+    periods share the one join.
     """
-    sides = (
-        current.select(KEY, F.expr(current_key).alias("_k"), F.lit(True).alias("_current"))
-        .unionByName(prior.select(KEY, F.expr(prior_key).alias("_k"), F.lit(False).alias("_current")))
-    )
-    enriched = enrich_counts(fact_counts(sides, [KEY, "_k", "_current"]), mc, segment)
+    tagged = counts.select(KEY, F.expr(key_expr).alias("_k"), "_current", "n")
+    enriched = enrich_counts(tagged, mc, segment)
     if key == "country":
         enriched = enriched.drop("_k").withColumnRenamed("country", "_k")
     zero = F.lit(0).cast("bigint")
@@ -127,24 +142,20 @@ def _two_period_counts(current: DataFrame, prior: DataFrame, key: str, mc: DataF
     )
 
 
-def country_yoy(feed_clean: DataFrame, master_clean: DataFrame, prior: DataFrame,
-                segment: str = "outside", counts_of_master: DataFrame | None = None) -> DataFrame:
+def country_yoy(counts: DataFrame, counts_of_master: DataFrame, segment: str = "outside") -> DataFrame:
     """Activations per country this period (whole feed) against the prior-year window.
 
     ``segment`` is ``"outside"`` (the country comparison) or ``"inside"``
     (the segment's own comparison).  Null countries are dropped.
     """
-    mc = counts_of_master if counts_of_master is not None else relevant_master_counts(master_clean, feed_clean, prior)
-    aligned = _two_period_counts(feed_clean, prior, "country", mc, segment, "NULL", "NULL")
+    aligned = _two_period_counts(counts, "country", counts_of_master, segment, "NULL")
     return yoy_table(aligned, "country")
 
 
-def daily_yoy(feed_clean: DataFrame, master_clean: DataFrame, prior: DataFrame, period: ReportPeriod,
-              segment: str = "outside", counts_of_master: DataFrame | None = None) -> DataFrame:
+def daily_yoy(counts: DataFrame, counts_of_master: DataFrame, period: ReportPeriod,
+              segment: str = "outside") -> DataFrame:
     """Activations per day of month (days 1 to the cutoff) against the prior-year window."""
-    mc = counts_of_master if counts_of_master is not None else relevant_master_counts(master_clean, feed_clean, prior)
-    aligned = _two_period_counts(feed_clean, prior, "day", mc, segment,
-                                 "dayofmonth(ga_date)", "dayofmonth(activation_day)")
+    aligned = _two_period_counts(counts, "day", counts_of_master, segment, "dayofmonth(day)")
     out = daily_table(day_cutoff_filter(aligned, "day", period.cutoff_day), "day")
     return out.withColumn("day", F.col("day").cast("int"))
 
@@ -155,29 +166,35 @@ def daily_summary(feed_clean: DataFrame) -> DataFrame:
     return with_total(counts, "ga_date", ["count"]).select("ga_date", "count", "is_total")
 
 
-def segment_daily_summary(feed_clean: DataFrame, master_clean: DataFrame,
-                          counts_of_master: DataFrame | None = None) -> DataFrame:
+def segment_daily_summary(counts: DataFrame, counts_of_master: DataFrame) -> DataFrame:
     """Segment detail rows per valid date, with a grand total row."""
-    dated = feed_clean.where(F.col("ga_date").isNotNull()).select(KEY, "ga_date")
-    mc = counts_of_master if counts_of_master is not None else relevant_master_counts(master_clean, dated)
-    enriched = enrich_counts(fact_counts(dated, [KEY, "ga_date"]), mc, "inside")
-    counts = count_by(enriched, "ga_date", "count", weight="n")
-    return with_total(counts, "ga_date", ["count"]).select("ga_date", "count", "is_total")
+    dated = _current_rows(counts).where(F.col("ga_date").isNotNull())
+    enriched = enrich_counts(dated, counts_of_master, "inside")
+    per_day = count_by(enriched, "ga_date", "count", weight="n")
+    return with_total(per_day, "ga_date", ["count"]).select("ga_date", "count", "is_total")
+
+
+def feed_only(feed_clean: DataFrame, master_clean: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Side counts of the feed alone and the master counts of its ids, for feed-only tables."""
+    counts = side_counts(feed_clean)
+    return counts, relevant_master_counts(master_clean, counts)
 
 
 @dataclass
 class MainMarket:
     """Cleaned inputs of the main market, shared by every main-market report.
 
-    ``persist`` keeps the cleaned feed, the prior window and the relevant
-    master counts for the duration of a multi-table report; blocks lost with
-    an executor are recomputed from the source.
+    ``counts`` holds rows per (id, day, side) of the feed and the prior-year
+    window and ``counts_of_master`` the master rows of those ids; every
+    table except the plain daily summary is computed from these two.
+    ``persist`` keeps them, and the cleaned feed, for a multi-table report;
+    blocks lost with an executor are recomputed from the source.
     """
 
     feed: DataFrame
     master: DataFrame
-    prior: DataFrame
     period: ReportPeriod
+    counts: DataFrame
     counts_of_master: DataFrame
     _cached: list[DataFrame] = field(default_factory=list)
 
@@ -187,12 +204,11 @@ class MainMarket:
         feed_clean = clean_main_feed(feed)
         period = period or report_anchor(feed_clean)
         master_clean = clean_master(master)
-        prior = prior_period_scan(history, period)
-        mc = relevant_master_counts(master_clean, feed_clean, prior)
-        return cls(feed_clean, master_clean, prior, period, mc)
+        counts = side_counts(feed_clean, prior_period_scan(history, period))
+        return cls(feed_clean, master_clean, period, counts, relevant_master_counts(master_clean, counts))
 
     def persist(self) -> "MainMarket":
-        for name in ("feed", "prior", "counts_of_master"):
+        for name in ("feed", "counts", "counts_of_master"):
             df = getattr(self, name).persist(StorageLevel.MEMORY_AND_DISK)
             setattr(self, name, df)
             self._cached.append(df)
@@ -204,27 +220,27 @@ class MainMarket:
         self._cached.clear()
 
     def main_detail(self) -> DataFrame:
-        return main_detail(self.feed, self.master, self.counts_of_master)
+        return main_detail(self.counts, self.counts_of_master)
 
     def segment_detail(self) -> DataFrame:
-        return segment_detail(self.feed, self.master, self.counts_of_master)
+        return segment_detail(self.counts, self.counts_of_master)
 
     def country_yoy(self, segment: str = "outside") -> DataFrame:
-        return country_yoy(self.feed, self.master, self.prior, segment, self.counts_of_master)
+        return country_yoy(self.counts, self.counts_of_master, segment)
 
     def daily_yoy(self, segment: str = "outside") -> DataFrame:
-        return daily_yoy(self.feed, self.master, self.prior, self.period, segment, self.counts_of_master)
+        return daily_yoy(self.counts, self.counts_of_master, self.period, segment)
 
     def daily_summary(self) -> DataFrame:
         return daily_summary(self.feed)
 
     def segment_daily_summary(self) -> DataFrame:
-        return segment_daily_summary(self.feed, self.master, self.counts_of_master)
+        return segment_daily_summary(self.counts, self.counts_of_master)
 
 
 def country_day_counts(feed_clean: DataFrame, master_clean: DataFrame) -> DataFrame:
     """Main detail rows per (date, stored country) over dated rows; a null country is its own group."""
-    dated = feed_clean.where(F.col("ga_date").isNotNull()).select(KEY, "ga_date")
-    mc = relevant_master_counts(master_clean, dated)
-    enriched = enrich_counts(fact_counts(dated, [KEY, "ga_date"]), mc, "outside")
+    counts, mc = feed_only(feed_clean, master_clean)
+    dated = _current_rows(counts).where(F.col("ga_date").isNotNull())
+    enriched = enrich_counts(dated, mc, "outside")
     return enriched.groupBy("ga_date", "country").agg(F.sum("n").cast("bigint").alias("count"))

@@ -8,6 +8,7 @@ import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from simtally import jobs
 
@@ -69,3 +70,26 @@ def test_no_pair_joins_or_row_python(spark, source, name):
     text = plan_text(getattr(jobs, name)(spark, source))
     for op in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert op not in text, f"{name} plans {op}"
+
+
+def scanned_files(df) -> list[str]:
+    """Files read by the final adaptive plan of an executed DataFrame, once per scan."""
+    df.collect()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    final = out.getvalue().split("== Initial Plan ==")[0]
+    return re.findall(r"InMemoryFileIndex\(\d+ paths?\)\[([^\]]*)\]", final)
+
+
+def test_scan_count_sees_a_repeated_scan(spark, source):
+    feed = spark.read.parquet(os.path.join(source, "eu_feed.parquet"))
+    twice = feed.groupBy("ICCID").count().join(feed.groupBy("GA_DATE").count(), F.col("ICCID") == F.col("GA_DATE"))
+    files = scanned_files(twice)
+    assert len(files) == 2 and len(set(files)) == 1
+
+
+@pytest.mark.parametrize("name", ["country_yoy", "segment_country_yoy"])
+def test_each_input_is_scanned_once(spark, source, name):
+    files = scanned_files(getattr(jobs, name)(spark, source))
+    assert files and len(files) == len(set(files)), files

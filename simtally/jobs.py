@@ -35,8 +35,8 @@ def _out(spark: SparkSession, output_root: str | None, job: str) -> str:
     return (output_root or f"{shared_folder(spark)}/simtally").rstrip("/") + f"/{job}"
 
 
-def _main(spark: SparkSession, source_dir: str) -> mm.MainMarket:
-    return mm.MainMarket.from_tables(*market_tables(spark, source_dir, "eu"))
+def _main(spark: SparkSession, source_dir: str, days_only: bool = False) -> mm.MainMarket:
+    return mm.MainMarket.from_tables(*market_tables(spark, source_dir, "eu"), days_only=days_only)
 
 
 def _period(spark: SparkSession, source_dir: str) -> ReportPeriod:
@@ -110,12 +110,12 @@ def segment_country_yoy(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def daily_yoy(spark: SparkSession, source_dir: str) -> DataFrame:
     """Day-of-month comparison, segment excluded."""
-    return _main(spark, source_dir).daily_yoy("outside")
+    return _main(spark, source_dir, days_only=True).daily_yoy("outside")
 
 
 def segment_daily_yoy(spark: SparkSession, source_dir: str) -> DataFrame:
     """Day-of-month comparison of the segment alone."""
-    return _main(spark, source_dir).daily_yoy("inside")
+    return _main(spark, source_dir, days_only=True).daily_yoy("inside")
 
 
 def daily_summary(spark: SparkSession, source_dir: str) -> DataFrame:

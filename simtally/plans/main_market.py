@@ -152,6 +152,17 @@ def country_yoy(counts: DataFrame, counts_of_master: DataFrame, segment: str = "
     return yoy_table(aligned, "country")
 
 
+def _compared_day(period: ReportPeriod):
+    """Rows a day-of-month comparison keeps, written as Catalyst writes the comparison's own filters.
+
+    Stated on the count table, it matches the filters that the comparison
+    pushes below the count, so the count's shuffle stays shared with the
+    ids that trim the master.
+    """
+    day = F.dayofmonth("day")
+    return day.isNotNull() & (day <= F.lit(period.cutoff_day))
+
+
 def daily_yoy(counts: DataFrame, counts_of_master: DataFrame, period: ReportPeriod,
               segment: str = "outside") -> DataFrame:
     """Activations per day of month (days 1 to the cutoff) against the prior-year window."""
@@ -200,11 +211,18 @@ class MainMarket:
 
     @classmethod
     def from_tables(cls, feed: DataFrame, master: DataFrame, history: DataFrame,
-                    period: ReportPeriod | None = None) -> "MainMarket":
+                    period: ReportPeriod | None = None, days_only: bool = False) -> "MainMarket":
+        """Cleaned inputs and shared counts of one run.
+
+        ``days_only`` keeps only rows that a day-of-month comparison uses
+        (dated, day 1 to the cutoff), for runs that build nothing else.
+        """
         feed_clean = clean_main_feed(feed)
         period = period or report_anchor(feed_clean)
         master_clean = clean_master(master)
         counts = side_counts(feed_clean, prior_period_scan(history, period))
+        if days_only:
+            counts = counts.where(_compared_day(period))
         return cls(feed_clean, master_clean, period, counts, relevant_master_counts(master_clean, counts))
 
     def persist(self) -> "MainMarket":

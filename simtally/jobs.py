@@ -35,8 +35,9 @@ def _out(spark: SparkSession, output_root: str | None, job: str) -> str:
     return (output_root or f"{shared_folder(spark)}/simtally").rstrip("/") + f"/{job}"
 
 
-def _main(spark: SparkSession, source_dir: str, days_only: bool = False) -> mm.MainMarket:
-    return mm.MainMarket.from_tables(*market_tables(spark, source_dir, "eu"), days_only=days_only)
+def _main(spark: SparkSession, source_dir: str, days_only: bool = False, null_ids_kept: bool = False) -> mm.MainMarket:
+    return mm.MainMarket.from_tables(*market_tables(spark, source_dir, "eu"), days_only=days_only,
+                                     null_ids_kept=null_ids_kept)
 
 
 def _period(spark: SparkSession, source_dir: str) -> ReportPeriod:
@@ -84,7 +85,7 @@ def feed_header_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
 def main_detail(spark: SparkSession, source_dir: str) -> DataFrame:
     """Main feed rows with master country, outside the segment."""
     feed, master, _ = market_tables(spark, source_dir, "eu")
-    return mm.main_detail(*mm.feed_only(mm.clean_main_feed(feed), clean_master(master)))
+    return mm.main_detail(*mm.feed_only(mm.clean_main_feed(feed), clean_master(master), null_ids_kept=True))
 
 
 def segment_detail(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -110,7 +111,7 @@ def segment_country_yoy(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def daily_yoy(spark: SparkSession, source_dir: str) -> DataFrame:
     """Day-of-month comparison, segment excluded."""
-    return _main(spark, source_dir, days_only=True).daily_yoy("outside")
+    return _main(spark, source_dir, days_only=True, null_ids_kept=True).daily_yoy("outside")
 
 
 def segment_daily_yoy(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -126,7 +127,7 @@ def daily_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 def segment_daily_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Segment detail rows per valid date, with a grand total."""
     feed, master, _ = market_tables(spark, source_dir, "eu")
-    return mm.segment_daily_summary(*mm.feed_only(mm.clean_main_feed(feed), clean_master(master)))
+    return mm.segment_daily_summary(*mm.feed_only(mm.clean_main_feed(feed), clean_master(master), dated_only=True))
 
 
 def eu_country_day_counts(spark: SparkSession, source_dir: str) -> DataFrame:

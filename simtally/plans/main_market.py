@@ -82,15 +82,23 @@ def side_counts(feed_clean: DataFrame, prior: DataFrame | None = None) -> DataFr
     return fact_counts(sides, [KEY, "day", "_current"])
 
 
-def relevant_master_counts(master_clean: DataFrame, counts: DataFrame) -> DataFrame:
+def relevant_master_counts(master_clean: DataFrame, counts: DataFrame, null_ids_kept: bool = False) -> DataFrame:
     """Master rows per (id, country, segment flag), only for ids present in ``counts``.
 
     The ids are read from the counted rows (through their count), so the
     optimizer keeps the counting step intact and the shuffle that counts
     is shared with the tables that use ``counts``: the inputs are scanned
-    once.
+    once.  For that the id branch must carry the same filters as the table
+    branch.  A table that joins like an inner join gets a null-id filter
+    inferred on both branches.  A table whose outer join keeps null ids
+    (``null_ids_kept``) must not get one here either, so its null ids are
+    read as the empty id; that adds at most master rows of blank ids,
+    which null facts never match.
     """
-    return master_counts(master_clean, counts.where(F.col("n") > 0).select(KEY))
+    ids = counts.where(F.col("n") > 0)
+    if null_ids_kept:
+        ids = ids.select(F.coalesce(F.col(KEY), F.lit("")).alias(KEY))
+    return master_counts(master_clean, ids.select(KEY))
 
 
 def _current_rows(counts: DataFrame) -> DataFrame:
@@ -185,10 +193,17 @@ def segment_daily_summary(counts: DataFrame, counts_of_master: DataFrame) -> Dat
     return with_total(per_day, "ga_date", ["count"]).select("ga_date", "count", "is_total")
 
 
-def feed_only(feed_clean: DataFrame, master_clean: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Side counts of the feed alone and the master counts of its ids, for feed-only tables."""
+def feed_only(feed_clean: DataFrame, master_clean: DataFrame, null_ids_kept: bool = False,
+              dated_only: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Side counts of the feed alone and the master counts of its ids, for feed-only tables.
+
+    ``dated_only`` keeps rows with a valid date, for tables that drop the
+    others; ``null_ids_kept`` is as in :func:`relevant_master_counts`.
+    """
     counts = side_counts(feed_clean)
-    return counts, relevant_master_counts(master_clean, counts)
+    if dated_only:
+        counts = counts.where(F.col("day").isNotNull())
+    return counts, relevant_master_counts(master_clean, counts, null_ids_kept)
 
 
 @dataclass
@@ -211,11 +226,13 @@ class MainMarket:
 
     @classmethod
     def from_tables(cls, feed: DataFrame, master: DataFrame, history: DataFrame,
-                    period: ReportPeriod | None = None, days_only: bool = False) -> "MainMarket":
+                    period: ReportPeriod | None = None, days_only: bool = False,
+                    null_ids_kept: bool = False) -> "MainMarket":
         """Cleaned inputs and shared counts of one run.
 
         ``days_only`` keeps only rows that a day-of-month comparison uses
-        (dated, day 1 to the cutoff), for runs that build nothing else.
+        (dated, day 1 to the cutoff), for runs that build nothing else;
+        ``null_ids_kept`` is as in :func:`relevant_master_counts`.
         """
         feed_clean = clean_main_feed(feed)
         period = period or report_anchor(feed_clean)
@@ -223,7 +240,8 @@ class MainMarket:
         counts = side_counts(feed_clean, prior_period_scan(history, period))
         if days_only:
             counts = counts.where(_compared_day(period))
-        return cls(feed_clean, master_clean, period, counts, relevant_master_counts(master_clean, counts))
+        mc = relevant_master_counts(master_clean, counts, null_ids_kept)
+        return cls(feed_clean, master_clean, period, counts, mc)
 
     def persist(self) -> "MainMarket":
         for name in ("feed", "counts", "counts_of_master"):
@@ -258,7 +276,7 @@ class MainMarket:
 
 def country_day_counts(feed_clean: DataFrame, master_clean: DataFrame) -> DataFrame:
     """Main detail rows per (date, stored country) over dated rows; a null country is its own group."""
-    counts, mc = feed_only(feed_clean, master_clean)
-    dated = _current_rows(counts).where(F.col("ga_date").isNotNull())
+    counts, mc = feed_only(feed_clean, master_clean, null_ids_kept=True, dated_only=True)
+    dated = _current_rows(counts)
     enriched = enrich_counts(dated, mc, "outside")
     return enriched.groupBy("ga_date", "country").agg(F.sum("n").cast("bigint").alias("count"))

@@ -89,7 +89,9 @@ def test_scan_count_sees_a_repeated_scan(spark, source):
     assert len(files) == 2 and len(set(files)) == 1
 
 
-@pytest.mark.parametrize("name", ["country_yoy", "segment_country_yoy", "segment_daily_yoy"])
+@pytest.mark.parametrize("name", ["country_yoy", "segment_country_yoy", "daily_yoy", "segment_daily_yoy",
+                                  "main_detail", "segment_detail", "segment_daily_summary",
+                                  "eu_country_day_counts"])
 def test_each_input_is_scanned_once(spark, source, name):
     files = scanned_files(getattr(jobs, name)(spark, source))
     assert files and len(files) == len(set(files)), files

@@ -1,7 +1,7 @@
 """Texts as byte arrays inside tasks: words, rolling hashes and window minima in numpy.
 
 A batch of documents is joined into one buffer, a line feed after each, and
-worked on in slices of about a megabyte, so memory does not depend on how
+worked on in slices that fit the processor's cache, so memory does not depend on how
 many documents a partition holds.  All arithmetic wraps at 64 bits.
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 17
 
 # Space, tab, line feed, vertical tab, form feed and carriage return part words.
 IS_BREAK = np.zeros(256, bool)
@@ -63,9 +63,9 @@ class Hasher:
         return mix((self.sums[length:] - self.sums[:n]) * self.down[:n]) if n > 0 else np.zeros(0, np.uint64)
 
 
-def word_spans(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and ends of the words of a buffer."""
-    solid = np.concatenate(([False], ~IS_BREAK[data], [False]))
+def word_spans(data: np.ndarray, breaks: np.ndarray = IS_BREAK) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the words of a buffer: the runs of bytes that ``breaks`` doesn't flag."""
+    solid = np.concatenate(([False], ~breaks[data], [False]))
     edges = np.flatnonzero(solid[1:] != solid[:-1])
     return edges[::2], edges[1::2]
 
@@ -123,7 +123,9 @@ def slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Itera
             yield Slice(batch.slice(start), texts[start:])
 
 
-def map_slices(df: DataFrame, work: Callable[[Iterator[Slice]], Iterator[dict]], schema: str) -> DataFrame:
+def map_slices(
+    df: DataFrame, work: Callable[[Iterator[Slice]], Iterator[dict]], schema: str, limit: int = SLICE_BYTES
+) -> DataFrame:
     """Run ``work`` over the slices of each partition; it yields columns by name.
 
     ``df`` needs a ``text`` column.  The code travels with the tasks, so
@@ -133,7 +135,7 @@ def map_slices(df: DataFrame, work: Callable[[Iterator[Slice]], Iterator[dict]],
     arrow = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in work(slices(batches)):
+        for columns in work(slices(batches, limit)):
             yield pa.RecordBatch.from_arrays([pa.array(columns[f.name], f.type) for f in arrow], schema=arrow)
 
     return df.mapInArrow(run, schema)

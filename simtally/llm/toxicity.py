@@ -116,9 +116,13 @@ class ToxicityModel:
 
 
 def _document_features(chances: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
-    """Expected toxic tokens (on a log scale) and the highest chance of any, by document."""
+    """Expected toxic tokens (on a log scale) and the highest chance of any, by document.
+
+    Faint chances don't count, or those of a very long clean text would add up.
+    """
     most = np.zeros(n)
     np.maximum.at(most, owner, chances)
+    chances = np.where(chances > 0.1, chances, 0)
     return np.column_stack([np.log1p(np.bincount(owner, chances, n)), most])
 
 

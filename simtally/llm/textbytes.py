@@ -123,19 +123,25 @@ def slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Itera
             yield Slice(batch.slice(start), texts[start:])
 
 
-def map_slices(
-    df: DataFrame, work: Callable[[Iterator[Slice]], Iterator[dict]], schema: str, limit: int = SLICE_BYTES
-) -> DataFrame:
-    """Run ``work`` over the slices of each partition; it yields columns by name.
+def map_batches(df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[dict]], schema: str) -> DataFrame:
+    """Run ``work`` over the Arrow batches of each partition; it yields columns by name.
 
-    ``df`` needs a ``text`` column.  The code travels with the tasks, so
-    executors need not have this package installed.
+    The code travels with the tasks, so executors need not have this package
+    installed.
     """
     cloudpickle.register_pickle_by_value(sys.modules[__package__])
     arrow = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in work(slices(batches, limit)):
-            yield pa.RecordBatch.from_arrays([pa.array(columns[f.name], f.type) for f in arrow], schema=arrow)
+        for columns in work(batches):
+            arrays = [c if isinstance(c, pa.Array) else pa.array(c, f.type) for f in arrow for c in [columns[f.name]]]
+            yield pa.RecordBatch.from_arrays([a.cast(f.type) for a, f in zip(arrays, arrow)], schema=arrow)
 
     return df.mapInArrow(run, schema)
+
+
+def map_slices(
+    df: DataFrame, work: Callable[[Iterator[Slice]], Iterator[dict]], schema: str, limit: int = SLICE_BYTES
+) -> DataFrame:
+    """The same over slices of the batches; ``df`` needs a ``text`` column."""
+    return map_batches(df, lambda batches: work(slices(batches, limit)), schema)

@@ -123,6 +123,20 @@ def slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Itera
             yield Slice(batch.slice(start), texts[start:])
 
 
+def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
+    """The other columns of rows that agree in the first, which batches sorted by it may part."""
+    held, key = [], None
+    for batch in batches:
+        for name, *row in zip(*(c.to_pylist() for c in batch.columns)):
+            if name != key and held:
+                yield held
+                held = []
+            key = name
+            held.append(row)
+    if held:
+        yield held
+
+
 def map_batches(df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[dict]], schema: str) -> DataFrame:
     """Run ``work`` over the Arrow batches of each partition; it yields columns by name.
 

@@ -10,7 +10,7 @@ anchors at the same place, so windows are only compared under their anchor.
    stretch occurs again, all of its windows do.
 3. Elsewhere the windows of an anchor are put in suffix order.  The previous
    and next smaller position in that order give each window's longest previous
-   factor, and the same read backwards its longest next one.
+   factor; where the first copy goes too, its neighbours in the order suffice.
 """
 
 from __future__ import annotations
@@ -91,25 +91,25 @@ def compare_windows(stretches: DataFrame, length: int, keep_first: bool) -> Data
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for group in runs(batches):
             group.sort(key=lambda row: row[:2])  # positions in the corpus: by document, then place
-            found = [[], [], []]
-            suffixes = [
+            # In suffix order equal windows are neighbours; the anchor's place tells apart what cannot be equal.
+            suffixes = sorted(
                 (text[i : i + length], at - first - i, k)
                 for k, (_, first, at, text) in enumerate(group)
                 for i in range(len(text) - length + 1)
-            ]
-            suffixes.sort()
-            matches = np.array([False] + [a[:2] == b[:2] for a, b in zip(suffixes, suffixes[1:])])
-            position = np.array([k for _, _, k in suffixes])
-            hit = previous_factors(matches, position)
-            if not keep_first:
-                backwards = previous_factors(matches, -position)
-                hit |= backwards
-            for (_, offset, k), yes in zip(suffixes, hit):
-                if yes:
-                    doc_id, _, at, _ = group[k]
-                    for column, value in zip(found, (doc_id, at - offset, at - offset)):
-                        column.append(value)
-            yield dict(zip(("doc_id", "first", "last"), found))
+            )
+            matches = np.array([False] + [a[1] == b[1] and a[0] == b[0] for a, b in zip(suffixes, suffixes[1:])])
+            offset, owner = np.array([s[1:] for s in suffixes]).T
+            # The longest match anywhere is one of the two neighbours.
+            hit = previous_factors(matches, owner) if keep_first else matches | np.append(matches[1:], False)
+            owner, offset = owner[hit], offset[hit]
+            start = np.array([row[2] for row in group])[owner] - offset
+            order = np.lexsort((start, owner))
+            owner, start = owner[order], start[order]
+            new = np.ones(len(start), bool)
+            new[1:] = (owner[1:] != owner[:-1]) | (start[1:] != start[:-1] + 1)
+            head = np.flatnonzero(new)
+            last = start[np.append(head[1:], len(start))[: len(head)] - 1]
+            yield {"doc_id": np.array([row[0] for row in group])[owner[head]], "first": start[head], "last": last}
 
     return map_batches(stretches.repartition("anchor").sortWithinPartitions("anchor"), compare, "doc_id long, first int, last int")
 

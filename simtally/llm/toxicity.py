@@ -29,6 +29,7 @@ TRAINING_DOCUMENTS = 2_000
 # A feature marks toxic tokens if this many toxic documents have it, and so many times the share of clean ones.
 LEAST_DOCUMENTS = 5
 LEAST_RATIO = 20.0
+TRAINING_SLICE = 1 << 20
 
 # Letters, and bytes from 128 on, which belong to letters of other scripts.
 NOT_LETTER = ~np.isin(np.arange(256), [*range(65, 91), *range(97, 123), *range(128, 256)])
@@ -126,40 +127,55 @@ def _document_features(chances: np.ndarray, owner: np.ndarray, n: int) -> np.nda
     return np.column_stack([np.log1p(np.bincount(owner, chances, n)), most])
 
 
-def _derive_labels(features: np.ndarray, owner: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+def _derive_labels(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> list[np.ndarray]:
     """Toxic tokens of toxic documents, from how features spread over documents of either kind."""
-    label = np.zeros(features.shape[1], bool)
-    for kind in features:
-        pairs = np.unique(owner.astype(np.int64) * FEATURES + kind)
-        in_toxic = toxic[pairs // FEATURES]
-        bad = np.bincount(pairs[in_toxic] % FEATURES, minlength=FEATURES)
-        good = np.bincount(pairs[~in_toxic] % FEATURES, minlength=FEATURES)
-        ratio = (bad / max(toxic.sum(), 1)) / ((good + 0.5) / (np.sum(~toxic) + 1))
-        label |= ((bad >= LEAST_DOCUMENTS) & (ratio >= LEAST_RATIO))[kind]
-    return label & toxic[owner]
-
-
-def fit_toxicity(texts: Slice, toxic: np.ndarray, rounds: int = 60) -> ToxicityModel:
-    """Train on one slice that holds all training documents, ``toxic`` saying which are."""
-    _, _, owner, features = _tokens(texts)
-    label, first = _derive_labels(features, owner, toxic), _begins(owner)
-    joined = np.concatenate(([False], label[1:] & label[:-1] & ~first[1:]))[: len(label)]
-    apart = lambda one, both: np.sum(one[~first]) + np.sum(one[np.append(~first[1:], False)[: len(one)]]) - 2 * np.sum(both)
-    size = FEATURES + 3
-    weights, mean, square = np.zeros((3, size))
+    toxic_documents = sum(toxic.sum() for _, _, toxic in parts)
+    clean_documents = sum((~toxic).sum() for _, _, toxic in parts)
+    labels = [np.zeros(len(owner), bool) for _, owner, _ in parts]
+    for kind in range(len(BEGINNINGS) + 1):
+        bad, good = np.zeros((2, FEATURES), np.int32)
+        for features, owner, toxic in parts:
+            pairs = np.unique(owner * FEATURES + features[kind])
+            in_toxic = toxic[pairs // FEATURES]
+            np.add.at(bad, pairs[in_toxic] % FEATURES, 1)
+            np.add.at(good, pairs[~in_toxic] % FEATURES, 1)
+        marks = (bad >= LEAST_DOCUMENTS) & (bad / toxic_documents >= LEAST_RATIO * (good + 0.5) / (clean_documents + 1))
+        for label, (features, owner, toxic) in zip(labels, parts):
+            label |= marks[features[kind]] & toxic[owner]
+    return labels
+
+
+def fit_toxicity(texts: Iterator[Slice], rounds: int = 60) -> ToxicityModel:
+    """Train on slices of documents with a column ``toxic``, one slice at a time so that memory stays small."""
+    parts = []
+    for docs in texts:
+        _, _, owner, features = _tokens(docs)
+        parts.append((features, owner, docs.column("toxic") == 1))
+    labels = _derive_labels(parts)
+
+    def links(one: np.ndarray, both: np.ndarray, first: np.ndarray) -> tuple[float, float]:
+        """How many neighbours differ and how many are both 1."""
+        inner = np.sum(one[~first]) + np.sum(one[:-1][~first[1:]])
+        return inner - 2 * np.sum(both), np.sum(both)
+
+    weights, mean, square = np.zeros((3, FEATURES + 3))
     weights[FEATURES] = -4.0
     for step in range(1, rounds + 1):
-        chance, both = marginals(weights[features].sum(0) + weights[FEATURES], first, weights[-2:])
-        slope = np.zeros(size)
-        for kind in features:
-            slope[:FEATURES] += np.bincount(kind, chance - label, FEATURES)
-        slope[FEATURES:] = np.sum(chance - label), apart(chance, both) - apart(label, joined), np.sum(both) - np.sum(joined)
-        slope += 0.1 * weights
+        slope = 0.1 * weights
+        for (features, owner, _), label in zip(parts, labels):
+            first = _begins(owner)
+            joined = np.zeros(len(label))
+            joined[1:] = label[1:] & label[:-1] & ~first[1:]
+            chance, both = marginals(weights[features].sum(0) + weights[FEATURES], first, weights[-2:])
+            for kind in features:
+                np.add.at(slope, kind, chance - label)
+            slope[FEATURES] += np.sum(chance - label)
+            slope[-2:] += np.subtract(links(chance, both, first), links(label, joined, first))
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         weights -= 0.3 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-3)
     model = ToxicityModel(weights[: FEATURES + 1].astype(np.float32), weights[-2:], np.zeros(3))
-    found = _document_features(model.token_chances(features, owner), owner, len(toxic))
-    model.document = fit_dense(found, toxic.astype(float))
+    found = [_document_features(model.token_chances(features, owner), owner, len(toxic)) for features, owner, toxic in parts]
+    model.document = fit_dense(np.concatenate(found), np.concatenate([toxic for _, _, toxic in parts]).astype(float))
     return model
 
 
@@ -175,9 +191,8 @@ def train_toxicity_model(labelled: DataFrame, training_documents: int = TRAINING
         return None
     place = F.pmod(F.xxhash64(F.lit("toxicity"), "doc_id"), F.lit(1_000_000))
     least = F.when(F.col("toxic") == 1, int(1e6 * training_documents / counts[1]) + 1).otherwise(int(1e6 * training_documents / counts[0]) + 1)
-    sample = labelled.where(place < least).orderBy("doc_id").toArrow().combine_chunks()
-    [texts] = slices(sample.to_batches(), limit=1 << 62)
-    return fit_toxicity(texts, texts.column("toxic") == 1)
+    sample = labelled.where(place < least).orderBy("doc_id").toArrow()
+    return fit_toxicity(slices(sample.to_batches(), TRAINING_SLICE))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted layouts of a typed activation date: ISO date, optionally with a time.
-DATE_ONLY = r"^\d{4}-\d{2}-\d{2}$"
-DATE_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+# \z is the very end of the text; $ would let a final line break pass.
+DATE_ONLY = r"^\d{4}-\d{2}-\d{2}\z"
+DATE_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 
 def _col(c: Column | str) -> Column:

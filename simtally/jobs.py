@@ -22,7 +22,7 @@ from simtally.plans.period import ReportPeriod, period_frame, report_anchor
 from simtally.plans.report import activation_report as _activation_report
 from simtally.plans.report import export_view, main_market_tables, partner_market_tables, write_report
 from simtally.session import new_run_folder, shared_folder
-from simtally.streaming import file_stream
+from simtally.streaming import table_stream
 from simtally.streaming.daily_counts import current_daily_counts, run_daily_counts
 from simtally.streaming.feed_ingest import read_sink, run_feed_ingest
 from simtally.streaming.mtd_counts import current_country_counts, run_mtd_country_counts
@@ -384,19 +384,20 @@ def tha_market_report(spark: SparkSession, source_dir: str, output_root: str | N
 
 
 # ---- streaming -----------------------------------------------------------
+# A folder given as output_root keeps the stream's progress: a later call takes only what is new.
 
 def activation_stream_daily_counts(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
     """Stream the three histories and return the current per-market daily counts."""
-    run = new_run_folder(spark, "activation_stream_daily_counts", output_root)
-    streams = {m: file_stream(spark, source_dir, f"{MARKETS[m].history}.parquet", files_per_batch=1) for m in MARKETS}
+    run = output_root or new_run_folder(spark, "activation_stream_daily_counts")
+    streams = {m: table_stream(spark, source_dir, MARKETS[m].history) for m in MARKETS}
     run_daily_counts(streams, f"{run}/checkpoint", f"{run}/output").awaitTermination()
     return current_daily_counts(spark, f"{run}/output")
 
 
 def feed_stream_ingest(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
     """Stream the main feed into accepted and quarantine tables; returns the accepted rows."""
-    run = new_run_folder(spark, "feed_stream_ingest", output_root)
-    stream = file_stream(spark, source_dir, f"{MARKETS['eu'].feed}.parquet", files_per_batch=1)
+    run = output_root or new_run_folder(spark, "feed_stream_ingest")
+    stream = table_stream(spark, source_dir, MARKETS['eu'].feed)
     for q in run_feed_ingest(stream, f"{run}/checkpoint", f"{run}/accepted", f"{run}/quarantine"):
         q.awaitTermination()
     return read_sink(spark, f"{run}/accepted")
@@ -404,10 +405,11 @@ def feed_stream_ingest(spark: SparkSession, source_dir: str, output_root: str |
 
 def mtd_country_counts_stream(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
     """Stream the main history and return month-to-date counts per master country, segment excluded."""
-    run = new_run_folder(spark, "mtd_country_counts_stream", output_root)
     period = _period(spark, source_dir)
+    # The window moves with the report date, so each date keeps progress of its own.
+    run = f"{output_root or new_run_folder(spark, 'mtd_country_counts_stream')}/{period.anchor:%d.%m.%Y}"
     master = clean_master(read_table(spark, source_dir, MARKETS["eu"].master))
-    stream = file_stream(spark, source_dir, f"{MARKETS['eu'].history}.parquet", files_per_batch=1)
+    stream = table_stream(spark, source_dir, MARKETS['eu'].history)
     query, mc = run_mtd_country_counts(stream, master, period, f"{run}/checkpoint", f"{run}/output")
     try:
         query.awaitTermination()

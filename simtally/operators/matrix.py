@@ -12,11 +12,11 @@ from simtally.functions import blank_zero
 UNKNOWN = "Unknown"
 
 # The fixed country columns of the USA matrix, in display order as the report
-# has always listed them (South Africa is listed twice; repeats are dropped).
+# has always listed them.
 USA_MATRIX_COUNTRIES = (
     "Morocco", "Peru", "Ecuador", "Ghana", "USA", "China", "Colombia", "Mexico", "EU",
     "Turkey", "India", "Senegal", "Argentina", "Equatorial Guinea", "South Africa",
-    "Philippines", "Bolivia", "Chile", "South Africa",
+    "Philippines", "Bolivia", "Chile",
 )
 
 

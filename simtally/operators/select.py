@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as _dt
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -16,44 +15,32 @@ DATE_CANDIDATES = ("GA_DATE", "DATE")
 # Normalised name of the sales group that is reported separately.
 SEGMENT = "TLSVCAS"
 
-_HEADER_JUNK = re.compile(r"[\s\-_]+")
+def _plain(header: str) -> str:
+    """A header as it is compared: upper-case, without whitespace, hyphens and underscores."""
+    return "".join(c for c in header.upper() if c not in "-_" and not c.isspace())
 
 
-def _header_key(name: str) -> str:
-    return _HEADER_JUNK.sub("", name).upper()
+def resolve_index(columns: Sequence[str], candidates: Sequence[str], table: str = "table") -> int:
+    """Position of the header that the most preferred of ``candidates`` names.
 
-
-def resolve_index(columns: Sequence[str], candidates: Sequence[str]) -> int:
-    """Position of the header matching the first candidate that matches any header.
-
-    Names are compared upper-cased with whitespace, '-' and '_' removed; when
-    several headers match the winning candidate the last one wins.  Raises
-    ``ValueError`` naming the candidates when nothing matches.
+    Of several headers that read the same, the last counts.  Without a match
+    the error tells which headers were asked for and which were there.
     """
-    by_key: dict[str, int] = {}
-    for i, name in enumerate(columns):
-        by_key[_header_key(name)] = i
-    for cand in candidates:
-        hit = by_key.get(_header_key(cand))
-        if hit is not None:
-            return hit
-    raise ValueError(f"Column not found: {list(candidates)}")
+    wanted = [_plain(c) for c in candidates]
+    matches = [(-wanted.index(_plain(c)), place) for place, c in enumerate(columns) if _plain(c) in wanted]
+    if not matches:
+        raise ValueError(f"{table} has none of the headers {', '.join(candidates)}; its headers are {', '.join(columns)}")
+    return max(matches)[1]
 
 
-def resolve_column(columns: Sequence[str], candidates: Sequence[str]) -> str:
+def resolve_column(columns: Sequence[str], candidates: Sequence[str], table: str = "table") -> str:
     """The header chosen by :func:`resolve_index`."""
-    return columns[resolve_index(columns, candidates)]
+    return columns[resolve_index(columns, candidates, table)]
 
 
 def resolve_columns(df: DataFrame, wanted: dict[str, Sequence[str]]) -> dict[str, str]:
-    """Map each wanted name to the matching header of ``df``."""
-    return {name: resolve_column(df.columns, cands) for name, cands in wanted.items()}
-
-
-def bind_columns(df: DataFrame, wanted: dict[str, Sequence[str]]) -> DataFrame:
-    """Select the matching headers under the wanted names (a feed's other columns are dropped)."""
-    found = resolve_columns(df, wanted)
-    return df.select(*[F.col(f"`{src}`").alias(name) for name, src in found.items()])
+    """The header of ``df`` for each wanted name."""
+    return {name: resolve_column(df.columns, candidates) for name, candidates in wanted.items()}
 
 
 def outside_segment(in_segment: Column | str = "in_segment") -> Column:
@@ -62,16 +49,6 @@ def outside_segment(in_segment: Column | str = "in_segment") -> Column:
     return ~F.coalesce(c, F.lit(False))
 
 
-def segment_select(df: DataFrame, in_segment: str = "in_segment") -> DataFrame:
-    """Rows whose master group is the segment."""
-    return df.where(F.coalesce(F.col(in_segment), F.lit(False)))
-
-
-def segment_exclude(df: DataFrame, in_segment: str = "in_segment") -> DataFrame:
-    """All other rows, unmatched ones included."""
-    return df.where(outside_segment(in_segment))
-
-
 def day_window(df: DataFrame, ts_col: str, first_day: _dt.date, last_day: _dt.date) -> DataFrame:
     """Rows whose timestamp falls on a calendar day from ``first_day`` to ``last_day``.
 

@@ -6,6 +6,6 @@ resumes from the last committed micro-batch: nothing is lost and nothing is
 counted twice.
 """
 
-from simtally.streaming.sources import file_stream
+from simtally.streaming.sources import file_stream, table_stream
 
-__all__ = ["file_stream"]
+__all__ = ["file_stream", "table_stream"]

@@ -1,23 +1,24 @@
-"""Streaming reads of Parquet landing folders."""
+"""Streaming reads of Parquet landing folders and tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-def file_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
-                files_per_batch: int | None = None) -> DataFrame:
-    """Stream the Parquet files of ``folder`` in arrival order (oldest file first).
+def file_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the Parquet files below ``path`` in arrival order (oldest file first).
 
     The schema is taken from the files already present, as streaming sources
-    need a fixed schema.  ``file_glob`` limits the stream to matching file
-    names; ``files_per_batch`` bounds the size of one micro-batch.
+    need a fixed schema.  A batch takes all files that have arrived, unless
+    ``files_per_batch`` bounds it.
     """
-    static = spark.read.option("pathGlobFilter", file_glob) if file_glob else spark.read
-    schema = static.parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("latestFirst", "false")
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema).option("latestFirst", "false")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(path)
+
+
+def table_stream(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    """Stream a table of a folder, be it one file or a folder of part files."""
+    # A streaming source takes a single file only by a pattern, here one that fits nothing else.
+    return file_stream(spark, f"{source_dir.rstrip('/')}/{table}.parque[t]")

@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pytest
 
+from simtally.operators.select import resolve_index
 from simtally.functions import clean_id, normalize_label, parse_date, pct_change
 from simtally.functions.ids import WHITESPACE_CHARS
 from simtally.operators.select import DATE_CANDIDATES, ID_CANDIDATES, resolve_column
@@ -128,3 +129,15 @@ def test_missing_header_names_candidates():
         resolve_column(["ICCID", "Activated"], DATE_CANDIDATES)
     with pytest.raises(ValueError, match="ICCID.*SIM_NO"):
         resolve_column([], ID_CANDIDATES)
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n", "\r", " ", "\u0085"])
+def test_a_line_break_after_a_date_is_rejected(spark, ending):
+    df = spark.createDataFrame([("2025-11-19" + ending,), ("2025-11-19 10:00:00" + ending,)], "v string")
+    assert [r.d for r in df.select(parse_date("v").alias("d")).collect()] == [None, None]
+
+
+def test_header_binding_error_names_table_candidates_and_headers():
+    with pytest.raises(ValueError, match="usa_feed.*ICCID, SIM_NO.*Outlet"):
+        resolve_index(["Outlet"], ["ICCID", "SIM_NO"], "usa_feed")
+    assert resolve_index(["Sim-No", "ic cid", "ICC_ID"], ["ICCID", "SIM_NO"]) == 2

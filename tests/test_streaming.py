@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from simtally.operators.enrich import clean_master
 from simtally.plans.period import ReportPeriod
+from simtally import jobs
 from simtally.streaming import file_stream
 from simtally.streaming.daily_counts import current_daily_counts, run_daily_counts
 from simtally.streaming.feed_ingest import read_sink, run_feed_ingest
@@ -81,3 +82,25 @@ def test_mtd_counts_restart(spark, scratch):
         mc.unpersist()
     got = dict(tuple(r) for r in current_country_counts(spark, out).collect())
     assert got == {"Spain": 2, "Italy": 2}
+
+
+def test_jobs_read_part_files_and_resume_in_a_named_folder(spark, sf001, scratch):
+    """Tables as folders of part files; a second call takes only the files that are new."""
+    for name in ("eu_feed", "eu_sim_master", "eu_activations", "usa_activations", "tha_activations"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/in/{name}.parquet")
+    source = f"{scratch}/in"
+
+    def total():
+        return sum(r.activations for r in jobs.activation_stream_daily_counts(spark, source, f"{scratch}/daily").collect())
+
+    first = total()
+    assert first == sum(
+        spark.read.parquet(f"{source}/{m}_activations.parquet").where("activation_date is not null").count() for m in ("eu", "usa", "tha")
+    )
+    accepted = jobs.feed_stream_ingest(spark, source, f"{scratch}/feed").count()
+    counted = sorted(map(tuple, jobs.mtd_country_counts_stream(spark, source, f"{scratch}/mtd").collect()))
+    assert jobs.feed_stream_ingest(spark, source, f"{scratch}/feed").count() == accepted > 0
+    assert sorted(map(tuple, jobs.mtd_country_counts_stream(spark, source, f"{scratch}/mtd").collect())) == counted
+    more = spark.read.parquet(f"{sf001}/tha_activations.parquet").where("activation_date is not null").limit(5).coalesce(1)
+    more.write.mode("append").parquet(f"{source}/tha_activations.parquet")
+    assert total() == first + 5

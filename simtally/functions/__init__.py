@@ -14,14 +14,13 @@ from simtally.functions.dates import (
     parse_date,
     period_label,
 )
-from simtally.functions.numbers import blank_zero, coerce_numeric, gap, pct_change
+from simtally.functions.numbers import blank_zero, gap, pct_change
 
 __all__ = [
     "WHITESPACE_CLASS",
     "blank_zero",
     "clean_category",
     "clean_id",
-    "coerce_numeric",
     "drop_last_char",
     "format_date",
     "gap",

@@ -10,11 +10,6 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def coerce_numeric(c: Column | str) -> Column:
-    """A value as double, null when it is not a number."""
-    return _col(c).try_cast("double")
-
-
 def gap(current: Column | str, prior: Column | str) -> Column:
     """Current minus prior."""
     return _col(current) - _col(prior)

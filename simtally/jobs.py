@@ -136,6 +136,12 @@ def eu_country_day_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return mm.country_day_counts(mm.clean_main_feed(feed), clean_master(master))
 
 
+def segment_country_day_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Segment detail rows per date and stored country, long form."""
+    feed, master, _ = market_tables(spark, source_dir, "eu")
+    return mm.country_day_counts(mm.clean_main_feed(feed), clean_master(master), "inside")
+
+
 def daily_summary_export(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
     """The daily summary as displayed (dd-MM-yyyy, 'Grand Total'), also written as one CSV file."""
     summary = mm.daily_summary(mm.clean_main_feed(read_table(spark, source_dir, "eu_feed")))

@@ -24,20 +24,6 @@ def count_by(df: DataFrame, key: str | Column, name: str = "count", weight: str
     )
 
 
-def period_align(current: DataFrame, prior: DataFrame, key: str,
-                 current_col: str = "current_count", prior_col: str = "prior_count") -> DataFrame:
-    """Line up two count tables by key; a side without the key counts 0."""
-    return current.join(prior, key, "full_outer").select(
-        key,
-        F.coalesce(F.col(current_col), F.lit(0)).cast("bigint").alias(current_col),
-        F.coalesce(F.col(prior_col), F.lit(0)).cast("bigint").alias(prior_col),
-    )
-
-
-
-
-
-
 def with_total(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """``key``, ``columns`` and ``is_total``: the rows of ``df`` plus one total row.
 
@@ -78,19 +64,8 @@ def sort_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order)))
 
 
-def yoy_comparison(current: DataFrame, prior: DataFrame, key: str) -> DataFrame:
-    """Year-over-year table by ``key``.
-
-    ``current`` and ``prior`` hold ``key`` with ``current_count`` and
-    ``prior_count``.  Adds gap, percentage, a total row whose percentage comes
-    from the summed gap and base, and ``position``: gap ascending, ties by
-    key, total last.
-    """
-    return yoy_table(period_align(current, prior, key), key)
-
-
 def yoy_table(aligned: DataFrame, key: str) -> DataFrame:
-    """:func:`yoy_comparison` of a table already holding ``key``, ``current_count`` and ``prior_count``."""
+    """The gap and change columns of a table already holding ``key``, ``current_count`` and ``prior_count``."""
     aligned = aligned.withColumn("gap", gap("current_count", "prior_count"))
     table = with_total(aligned, key, ["current_count", "prior_count", "gap"])
     table = total_ratio(table, "gap", "prior_count")
@@ -98,13 +73,8 @@ def yoy_table(aligned: DataFrame, key: str) -> DataFrame:
     return table.select(key, "current_count", "prior_count", "gap", "pct_change", "is_total", "position")
 
 
-def daily_comparison(current: DataFrame, prior: DataFrame, key: str = "day") -> DataFrame:
-    """Day-of-month comparison: aligned counts, ``diff`` and a total row."""
-    return daily_table(period_align(current, prior, key), key)
-
-
 def daily_table(aligned: DataFrame, key: str = "day") -> DataFrame:
-    """:func:`daily_comparison` of a table already holding ``key``, ``current_count`` and ``prior_count``."""
+    """The daily comparison of a table already holding ``key``, ``current_count`` and ``prior_count``."""
     aligned = aligned.withColumn("diff", gap("current_count", "prior_count"))
     table = with_total(aligned, key, ["current_count", "prior_count", "diff"])
     return table.select(key, "current_count", "prior_count", "diff", "is_total")

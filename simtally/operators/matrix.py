@@ -76,8 +76,3 @@ def pivot_matrix(long_counts: DataFrame, columns: Sequence[str], row: str = "ga_
 def observed_values(df: DataFrame, column: str) -> list[str]:
     """Distinct values of a small categorical column, sorted (collected: one value per category)."""
     return [r[0] for r in df.select(column).where(F.col(column).isNotNull()).distinct().orderBy(column).collect()]
-
-
-def empty_like(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """An empty DataFrame with the schema of ``df``."""
-    return spark.createDataFrame([], df.schema)

@@ -26,6 +26,7 @@ ORACLE_SQL: dict[str, str] = {
     "segment_daily_summary": m.SEGMENT_DAILY_SUMMARY_SQL,
     "daily_summary_export": m.DAILY_SUMMARY_EXPORT_SQL,
     "eu_country_day_counts": m.EU_COUNTRY_DAY_COUNTS_SQL,
+    "segment_country_day_counts": m.SEGMENT_COUNTRY_DAY_COUNTS_SQL,
     "usa_country_dimension": p.USA_COUNTRY_DIMENSION_SQL,
     "tha_country_dimension": p.THA_COUNTRY_DIMENSION_SQL,
     "usa_partner_detail": p.USA_PARTNER_DETAIL_SQL,

@@ -274,9 +274,12 @@ class MainMarket:
         return segment_daily_summary(self.counts, self.counts_of_master)
 
 
-def country_day_counts(feed_clean: DataFrame, master_clean: DataFrame) -> DataFrame:
-    """Main detail rows per (date, stored country) over dated rows; a null country is its own group."""
-    counts, mc = feed_only(feed_clean, master_clean, null_ids_kept=True, dated_only=True)
+def country_day_counts(feed_clean: DataFrame, master_clean: DataFrame, side: str = "outside") -> DataFrame:
+    """Detail rows per (date, stored country) over dated rows; a null country is its own group.
+
+    ``side`` is ``outside`` for the main detail and ``inside`` for the segment's.
+    """
+    counts, mc = feed_only(feed_clean, master_clean, null_ids_kept=side == "outside", dated_only=True)
     dated = _current_rows(counts)
-    enriched = enrich_counts(dated, mc, "outside")
+    enriched = enrich_counts(dated, mc, side)
     return enriched.groupBy("ga_date", "country").agg(F.sum("n").cast("bigint").alias("count"))

@@ -96,3 +96,7 @@ FROM t"""
 EU_COUNTRY_DAY_COUNTS_SQL = f"""WITH {FEED_CTE}, {MASTER_CTE}, {_JOINED}
 SELECT ga_date, country, count(*) AS count FROM joined
 WHERE NOT in_segment AND ga_date IS NOT NULL GROUP BY ga_date, country"""
+
+SEGMENT_COUNTRY_DAY_COUNTS_SQL = f"""WITH {FEED_CTE}, {MASTER_CTE}, {_JOINED}
+SELECT ga_date, country, count(*) AS count FROM joined
+WHERE in_segment AND ga_date IS NOT NULL GROUP BY ga_date, country"""

@@ -190,12 +190,3 @@ def read_bundle(spark: SparkSession, root: str, stamp: str, names: list[str]) ->
     """The committed tables of a bundle."""
     run_dir = committed_run(spark, root, stamp)
     return {n: read_table_at(spark, f"{run_dir}/{n}") for n in names}
-
-
-def bundle_row_counts(spark: SparkSession, root: str, stamp: str, names: list[str]) -> DataFrame:
-    """Rows per committed table, as ``table_name, row_count, stamp``."""
-    run_dir = committed_run(spark, root, stamp)
-    with _CaseSensitive(spark, True):
-        counts = _count_rows(spark, run_dir, names, 8)
-    return spark.createDataFrame([(n, counts[n], stamp) for n in names],
-                                 "table_name string, row_count bigint, stamp string")

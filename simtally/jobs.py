@@ -26,6 +26,7 @@ from simtally.streaming import table_stream
 from simtally.streaming.daily_counts import current_daily_counts, run_daily_counts
 from simtally.streaming.feed_ingest import read_sink, run_feed_ingest
 from simtally.streaming.mtd_counts import current_country_counts, run_mtd_country_counts
+from simtally.sources.bundle import read_bundle, write_bundle
 from simtally.sources.parquet import MARKETS, market_tables, read_table
 
 PARTNERS = ("usa", "tha")
@@ -147,11 +148,12 @@ def daily_summary_export(spark: SparkSession, source_dir: str, output_root: str
     summary = mm.daily_summary(mm.clean_main_feed(read_table(spark, source_dir, "eu_feed")))
     view, _, order = export_view("daily_summary", summary, None)
     numbered = view.withColumn("position", F.row_number().over(_window(order)).cast("int"))
-    lines = numbered.select("Date", "Count", "position")
-    lines.orderBy("position").drop("position").coalesce(1).write.mode("overwrite").option("header", True).csv(
-        _out(spark, output_root, "daily_summary_export")
+    root = _out(spark, output_root, "daily_summary_export")
+    write_bundle(
+        spark, {"daily_summary": numbered.select("Date", "Count", "position")}, root, "latest",
+        export=lambda _, lines: (lines.orderBy("position").drop("position"), True, None),
     )
-    return lines
+    return read_bundle(spark, root, "latest", ["daily_summary"])["daily_summary"]
 
 
 def _window(order):
@@ -226,20 +228,7 @@ def usa_unlisted_countries(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def partner_match_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Partner feed rows by match kind, with history hits and unknown countries."""
-    parts = []
-    for market in PARTNERS:
-        feed, master, history = market_tables(spark, source_dir, market)
-        keys = pt.clean_partner_feed(feed)
-        resolved = pt.resolve_countries(keys, master, kind_col="match_kind")
-        flagged = qa.key_presence(resolved, qa.cleaned_keys(history), "_hist")
-        parts.append(
-            flagged.groupBy("match_kind").agg(
-                F.count(F.lit(1)).alias("feed_rows"),
-                F.count(F.when(F.col("_hist"), F.lit(1))).alias("with_history"),
-                F.count(F.when(F.col("country") == F.lit("Unknown"), F.lit(1))).alias("unknown_country"),
-            ).select(F.lit(market).alias("market"), "match_kind", "feed_rows", "with_history", "unknown_country")
-        )
-    return _union(parts)
+    return _union([pt.match_audit(m, *market_tables(spark, source_dir, m)) for m in PARTNERS])
 
 
 def usa_history_country_yoy(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -299,11 +288,15 @@ def feed_validation_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 def eu_feed_quarantine(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
     """Main feed rows with their first quarantine reason; accepted and quarantined rows are written apart."""
     feed, master, _ = market_tables(spark, source_dir, "eu")
-    classified = qa.classify_main_feed(feed, master)
+    classified = qa.classify_main_feed(feed, master).persist()
     root = _out(spark, output_root, "eu_feed_quarantine")
-    qa.write_quarantine(classified, f"{root}/accepted", f"{root}/quarantined")
-    accepted = spark.read.parquet(f"{root}/accepted").withColumn("reason", F.lit(None).cast("string"))
-    return accepted.unionByName(spark.read.parquet(f"{root}/quarantined"))
+    try:
+        write_bundle(spark, qa.quarantine_tables(classified), root, "latest")
+    finally:
+        classified.unpersist()
+    written = read_bundle(spark, root, "latest", ["accepted", "quarantined"])
+    accepted = written["accepted"].withColumn("reason", F.lit(None).cast("string"))
+    return accepted.unionByName(written["quarantined"])
 
 
 def feed_master_fanout(spark: SparkSession, source_dir: str) -> DataFrame:

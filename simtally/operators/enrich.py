@@ -90,25 +90,12 @@ def last_wins_dedup(dim: DataFrame, key: str, value: str, order_col: str) -> Dat
     )
 
 
-def country_dimension(master: DataFrame, keys: DataFrame | None = None) -> DataFrame:
-    """Partner lookup: cleaned id -> country of its latest master row (``seq`` orders rows).
-
-    With ``keys`` the master is first cut to rows whose cleaned id is one of
-    those keys, so only candidate rows are shuffled.
-    """
+def country_dimension(master: DataFrame) -> DataFrame:
+    """Partner lookup: cleaned id -> country of its latest master row (``seq`` orders rows)."""
     m = master.select(clean_id("sim_no").alias(KEY), "seq", "country")
-    if keys is not None:
-        m = restrict_to_keys(m, keys)
     return last_wins_dedup(m, KEY, "country", "seq")
 
 
-def lookup_candidates(feed: DataFrame, key: str = KEY) -> DataFrame:
-    """The exact key and its one-character-shorter fallback, as one key column."""
-    exact = feed.select(F.col(key))
-    short = feed.where(F.length(key) > 0).select(drop_last_char(key).alias(key))
-    return exact.unionByName(short)
-
-
 def fallback_lookup(
     df: DataFrame,
     dim: DataFrame,

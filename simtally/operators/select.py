@@ -49,16 +49,21 @@ def outside_segment(in_segment: Column | str = "in_segment") -> Column:
     return ~F.coalesce(c, F.lit(False))
 
 
-def day_window(df: DataFrame, ts_col: str, first_day: _dt.date, last_day: _dt.date) -> DataFrame:
-    """Rows whose timestamp falls on a calendar day from ``first_day`` to ``last_day``.
+def in_days(ts_col: str, first_day: _dt.date, last_day: _dt.date) -> Column:
+    """Whether a timestamp falls on a calendar day from ``first_day`` to ``last_day``.
 
-    Written as a literal half-open range so the filter is pushed into the
-    Parquet or JDBC scan.
+    Written as a literal half-open range so that filters on it are pushed into
+    the Parquet or JDBC scan.
     """
     start = F.lit(f"{first_day.isoformat()} 00:00:00").cast("timestamp_ntz")
     end = F.lit(f"{(last_day + _dt.timedelta(days=1)).isoformat()} 00:00:00").cast("timestamp_ntz")
     ts = F.col(ts_col)
-    return df.where((ts >= start) & (ts < end))
+    return (ts >= start) & (ts < end)
+
+
+def day_window(df: DataFrame, ts_col: str, first_day: _dt.date, last_day: _dt.date) -> DataFrame:
+    """Rows whose timestamp falls on a calendar day from ``first_day`` to ``last_day``."""
+    return df.where(in_days(ts_col, first_day, last_day))
 
 
 def day_cutoff_filter(df: DataFrame, day_col: str, cutoff_day: int) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from simtally.functions import clean_id, gap, month_start, pct_change
@@ -28,15 +28,15 @@ def monthly_activations(histories: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def monthly_trend(histories: Mapping[str, DataFrame]) -> DataFrame:
-    """Activations per market and month against the same month one year earlier."""
-    counts = monthly_activations(histories)
-    prior = counts.select(
-        "market",
-        F.add_months("month", 12).alias("month"),
-        F.col("activations").alias("prior_year_activations"),
-    )
-    out = counts.join(prior, ["market", "month"], "left").withColumn(
-        "prior_year_activations", F.coalesce(F.col("prior_year_activations"), F.lit(0)).cast("bigint")
+    """Activations per market and month against the same month one year earlier.
+
+    The earlier month is looked up by a window over the monthly counts, so the
+    histories are read once.
+    """
+    months = F.year("month") * 12 + F.month("month")
+    year_ago = Window.partitionBy("market").orderBy(months).rangeBetween(-12, -12)
+    out = monthly_activations(histories).withColumn(
+        "prior_year_activations", F.coalesce(F.sum("activations").over(year_ago), F.lit(0)).cast("bigint")
     )
     out = out.withColumn("gap", gap("activations", "prior_year_activations"))
     return out.select(

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from simtally.functions import clean_id
@@ -21,8 +21,6 @@ from simtally.operators.enrich import (
     country_dimension,
     fact_counts,
     fallback_lookup,
-    lookup_candidates,
-    restrict_to_keys,
 )
 from simtally.operators.matrix import (
     UNKNOWN,
@@ -32,8 +30,9 @@ from simtally.operators.matrix import (
     observed_values,
     pivot_matrix,
 )
-from simtally.operators.select import ID_CANDIDATES, day_window, resolve_column
+from simtally.operators.select import ID_CANDIDATES, in_days, resolve_column
 from simtally.plans.period import ReportPeriod
+from simtally.plans.quality import cleaned_keys, key_presence
 from simtally.session import reliable_checkpoint
 
 
@@ -44,13 +43,8 @@ def clean_partner_feed(feed: DataFrame) -> DataFrame:
 
 
 def resolve_countries(keys: DataFrame, master: DataFrame, kind_col: str | None = None) -> DataFrame:
-    """Add the resolved country to rows keyed by cleaned id.
-
-    The master is cut to the candidate ids (exact and shortened) before the
-    latest-row-wins step, so only rows that can match are shuffled.
-    """
-    dim = country_dimension(master, keys=lookup_candidates(keys.select(KEY)))
-    return fallback_lookup(keys, dim, kind_col=kind_col)
+    """Add the resolved country to rows keyed by cleaned id; both tables are read once."""
+    return fallback_lookup(keys, country_dimension(master), kind_col=kind_col)
 
 
 def partner_counts(feed: DataFrame, master: DataFrame, history: DataFrame) -> DataFrame:
@@ -62,11 +56,8 @@ def partner_counts(feed: DataFrame, master: DataFrame, history: DataFrame) -> Da
     history rows of that day; an id without history (or a null id) has one
     null-day row with ``n`` = its feed rows.
     """
-    feed_keys = clean_partner_feed(feed)
-    per_key = fact_counts(feed_keys, [KEY], "feed_rows")
-    resolved = resolve_countries(per_key, master)
-    hist = restrict_to_keys(clean_history(history).select(KEY, "activation_day"), feed_keys)
-    days = fact_counts(hist, [KEY, "activation_day"], "hist_rows")
+    resolved = resolve_countries(fact_counts(clean_partner_feed(feed), [KEY], "feed_rows"), master)
+    days = fact_counts(clean_history(history), [KEY, "activation_day"], "hist_rows")
     n = F.col("feed_rows") * F.coalesce(F.col("hist_rows"), F.lit(1))
     return resolved.join(days, KEY, "left").select(
         KEY, F.col("activation_day").alias("ga_date"), "country", n.cast("bigint").alias("n")
@@ -138,23 +129,37 @@ def unlisted_countries(counts: DataFrame, categories: Sequence[str]) -> DataFram
 def history_country_yoy(master: DataFrame, history: DataFrame, period: ReportPeriod) -> DataFrame:
     """History activations by resolved country, month to date against the prior-year days.
 
-    Rows are counted per cleaned id and side first, so each id's country is
-    resolved once however many activations it has.
+    The history is read once.  Its rows are counted per cleaned id first, so
+    each id's country is resolved once however many activations it has.
     """
-    current = day_window(history, "activation_date", period.month_start, period.anchor)
-    prior = day_window(history, "activation_date", period.prior_start, period.prior_end)
-    sides = (
-        current.select(clean_id("sim_no").alias(KEY), F.lit("current").alias("side"))
-        .unionByName(prior.select(clean_id("sim_no").alias(KEY), F.lit("prior").alias("side")))
+    current = in_days("activation_date", period.month_start, period.anchor)
+    prior = in_days("activation_date", period.prior_start, period.prior_end)
+    per_key = (
+        history.where(current | prior)
+        .select(clean_id("sim_no").alias(KEY), current.alias("is_current"))
         .where(F.col(KEY).isNotNull())
+        .groupBy(KEY)
+        .agg(F.count_if("is_current").alias("current_count"), F.count_if(~F.col("is_current")).alias("prior_count"))
     )
-    per_key = fact_counts(sides, [KEY, "side"])
-    keys = per_key.select(KEY).distinct()
-    resolved = resolve_countries(keys, master)
-    by_country = per_key.join(resolved, KEY, "left")
-    zero = F.lit(0).cast("bigint")
-    aligned = by_country.groupBy("country").agg(
-        F.coalesce(F.sum(F.when(F.col("side") == "current", F.col("n"))), zero).cast("bigint").alias("current_count"),
-        F.coalesce(F.sum(F.when(F.col("side") == "prior", F.col("n"))), zero).cast("bigint").alias("prior_count"),
+    by_country = resolve_countries(per_key, master).groupBy("country").agg(
+        F.sum("current_count").alias("current_count"), F.sum("prior_count").alias("prior_count")
     )
-    return yoy_table(aligned, "country")
+    return yoy_table(by_country, "country")
+
+
+def match_audit(market: str, feed: DataFrame, master: DataFrame, history: DataFrame) -> DataFrame:
+    """Feed rows by how their id was found in the master, with history hits and unknown countries.
+
+    Feed rows are counted per cleaned id before they meet the other tables.
+    """
+    resolved = resolve_countries(fact_counts(clean_partner_feed(feed), [KEY]), master, kind_col="match_kind")
+    flagged = key_presence(resolved, cleaned_keys(history), "in_history")
+
+    def rows(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("n")).otherwise(0))
+
+    return flagged.groupBy("match_kind").agg(
+        F.sum("n").alias("feed_rows"),
+        rows(F.col("in_history")).alias("with_history"),
+        rows(F.col("country") == UNKNOWN).alias("unknown_country"),
+    ).select(F.lit(market).alias("market"), "match_kind", "feed_rows", "with_history", "unknown_country")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from simtally.functions import clean_id, drop_last_char, month_start
-from simtally.operators.enrich import KEY, clean_master, lookup_candidates, restrict_to_keys
+from simtally.operators.enrich import KEY, clean_master, restrict_to_keys
 from simtally.operators.select import ID_CANDIDATES, resolve_column
 from simtally.plans.main_market import clean_main_feed
 from simtally.plans.period import ReportPeriod
@@ -37,13 +37,10 @@ def key_presence(df: DataFrame, table_keys: DataFrame, flag: str, probe: str = K
 
     With ``short_flag``, also whether the probe without its last character
     (non-empty probes only) is a key.  ``table_keys`` (one ``sim_no`` column)
-    is cut once to the keys ``df`` can ask for and made distinct; both probes
-    join that one small set, so the join never multiplies rows.
+    is made distinct before it is joined, so a key with many rows costs one
+    row, the join never multiplies rows, and both tables are read once.
     """
-    asked = df.select(F.col(probe).alias(KEY))
-    if short_flag:
-        asked = lookup_candidates(asked)
-    found = restrict_to_keys(table_keys.select(KEY), asked).distinct()
+    found = table_keys.select(KEY).distinct()
     out = df.join(found.select(F.col(KEY).alias("_f1"), F.lit(True).alias(flag)), F.col(probe) == F.col("_f1"), "left")
     out = out.withColumn(flag, F.coalesce(F.col(flag), F.lit(False))).drop("_f1")
     if short_flag:
@@ -64,10 +61,12 @@ def classify_main_feed(feed: DataFrame, master: DataFrame) -> DataFrame:
     return flagged.select("iccid", "ga_date_text", KEY, "ga_date", quarantine_reason("_in_master").alias("reason"))
 
 
-def write_quarantine(classified: DataFrame, accepted_path: str, quarantine_path: str) -> None:
-    """Write accepted rows and quarantined rows (with their reason) to two tables."""
-    classified.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(accepted_path)
-    classified.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
+def quarantine_tables(classified: DataFrame) -> dict[str, DataFrame]:
+    """Accepted rows and quarantined rows (with their reason) as two tables."""
+    return {
+        "accepted": classified.where(F.col("reason").isNull()).drop("reason"),
+        "quarantined": classified.where(F.col("reason").isNotNull()),
+    }
 
 
 def feed_validation(table_name: str, feed: DataFrame, master: DataFrame, history: DataFrame,
@@ -241,24 +240,23 @@ def load_delay_quantiles(market: str, history: DataFrame, accuracy: int = 10_000
 def busiest_sim_share(history: DataFrame) -> DataFrame:
     """Per month: history rows, rows of the single busiest cleaned id, and that id.
 
-    The busiest id is found from per-(id, month) counts, so the hot id is
-    combined map-side; the one winning id is then joined back.
+    One pass finds the busiest id from counts per id, which are combined
+    map-side.  With the id known, the second pass shuffles only months.
     """
-    per_key = (
+    rows = (
         history.select(clean_id("sim_no").alias(KEY), month_start("activation_date").alias("month"))
         .where(F.col(KEY).isNotNull() & F.col("month").isNotNull())
-        .groupBy(KEY, "month").agg(F.count(F.lit(1)).alias("_n"))
     )
     # The winner is one id; it is taken to the driver as a single value.
     winner = (
-        per_key.groupBy(KEY).agg(F.sum("_n").alias("_total"))
+        rows.groupBy(KEY).agg(F.count(F.lit(1)).alias("_total"))
         .orderBy(F.col("_total").desc(), F.col(KEY))
         .select(KEY)
         .first()
     )
     top_sim = winner[0] if winner else None
     is_top = F.col(KEY) == F.lit(top_sim)
-    return per_key.groupBy("month").agg(
-        F.sum("_n").cast("bigint").alias("rows"),
-        F.coalesce(F.sum(F.when(is_top, F.col("_n"))), F.lit(0)).cast("bigint").alias("top_rows"),
+    return rows.groupBy("month").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(is_top, F.lit(1))).alias("top_rows"),
     ).select("month", "rows", "top_rows", F.lit(top_sim).cast("string").alias("top_sim"))

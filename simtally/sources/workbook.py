@@ -15,6 +15,8 @@ import re
 import sys
 import zipfile
 from collections.abc import Iterator, Mapping, Sequence
+from datetime import datetime, timedelta
+from decimal import Decimal
 from xml.etree import ElementTree as ET
 
 import pyarrow as pa
@@ -36,6 +38,15 @@ NULL_TOKENS = frozenset((
 
 OUTPUT_SCHEMA = "workbook string, sheet string, row_number bigint, id_text string, date_text string"
 
+# Built-in number formats that show a date or a time: 14-22, 27-36, 45-47 and 50-58.
+DATE_FORMATS = frozenset((*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)))
+# Day 0 of date cells, and that of workbooks that count from 1904.
+DAY_ZERO, DAY_ZERO_1904 = datetime(1899, 12, 30), datetime(1904, 1, 1)
+# The day number of 31 December 9999, the last date a cell can show.
+LAST_DAY = 2_958_465
+
+# What a number format shows as it stands: quoted text, escaped characters, padding, colours and conditions.
+_FORMAT_LITERAL = re.compile(r'"[^"]*"|[\\_*].|\[[^\]]*\]')
 _ESCAPE = re.compile(r"_x([0-9A-Fa-f]{4})_")
 _CELL_REF = re.compile(r"([A-Z]+)(\d+)")
 
@@ -65,6 +76,35 @@ def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
     return out
 
 
+def _date_styles(zf: zipfile.ZipFile) -> frozenset[int]:
+    """Cell styles whose number format shows a date or a time."""
+    if "xl/styles.xml" not in zf.namelist():
+        return frozenset()
+    styles = ET.fromstring(zf.read("xl/styles.xml"))
+    own = {
+        int(f.get("numFmtId")) for f in styles.iter(f"{_NS}numFmt")
+        if re.search("[dmyhs]", _FORMAT_LITERAL.sub("", f.get("formatCode")).lower())
+    }
+    formats = [int(xf.get("numFmtId") or 0) for xf in styles.iterfind(f"{_NS}cellXfs/{_NS}xf")]
+    return frozenset(i for i, f in enumerate(formats) if f in DATE_FORMATS or f in own)
+
+
+def _day_zero(zf: zipfile.ZipFile) -> datetime:
+    settings = ET.fromstring(zf.read("xl/workbook.xml")).find(f"{_NS}workbookPr")
+    from_1904 = settings is not None and settings.get("date1904") in ("1", "true")
+    return DAY_ZERO_1904 if from_1904 else DAY_ZERO
+
+
+def number_text(value: str, is_date: bool, day_zero: datetime = DAY_ZERO) -> str:
+    """A number cell as text: dates as ``yyyy-MM-dd HH:mm:ss``, whole numbers in plain digits."""
+    number = Decimal(value)
+    if is_date and 0 <= number <= LAST_DAY:
+        if day_zero == DAY_ZERO and number < 60:
+            number += 1  # day 60 stands for 29 February 1900, which never was
+        return str(day_zero + timedelta(seconds=round(number * 86_400)))
+    return f"{number:.0f}" if number == number.to_integral_value() else value
+
+
 def _sheet_paths(zf: zipfile.ZipFile) -> dict[str, str]:
     rels = ET.fromstring(zf.read("xl/_rels/workbook.xml.rels"))
     target = {r.get("Id"): r.get("Target") for r in rels.iter(f"{_PKG_REL_NS}Relationship")}
@@ -76,7 +116,7 @@ def _sheet_paths(zf: zipfile.ZipFile) -> dict[str, str]:
     return out
 
 
-def _cell_text(cell: ET.Element, shared: list[str]) -> str | None:
+def _cell_text(cell: ET.Element, shared: list[str], dates: frozenset[int], day_zero: datetime) -> str | None:
     kind = cell.get("t")
     if kind == "inlineStr":
         text = "".join(t.text or "" for t in cell.iter(f"{_NS}t"))
@@ -84,13 +124,18 @@ def _cell_text(cell: ET.Element, shared: list[str]) -> str | None:
         v = cell.find(f"{_NS}v")
         if v is None or v.text is None:
             return None
+        if kind in (None, "n"):
+            return number_text(v.text, int(cell.get("s") or 0) in dates, day_zero)
+        if kind == "d":
+            return v.text.replace("T", " ")
         text = shared[int(v.text)] if kind == "s" else v.text
         if kind == "b":
             text = "TRUE" if text == "1" else "FALSE"
     return unescape_text(text) if kind != "s" else text
 
 
-def sheet_rows(zf: zipfile.ZipFile, path: str, shared: list[str]) -> Iterator[tuple[int, dict[int, str]]]:
+def sheet_rows(zf: zipfile.ZipFile, path: str, shared: list[str], dates: frozenset[int] = frozenset(),
+               day_zero: datetime = DAY_ZERO) -> Iterator[tuple[int, dict[int, str]]]:
     """(sheet row number, {column index: text}) for each row, gaps filled with empty rows."""
     expected = 1
     with zf.open(path) as fh:
@@ -103,7 +148,7 @@ def sheet_rows(zf: zipfile.ZipFile, path: str, shared: list[str]) -> Iterator[tu
                 expected += 1
             cells = {}
             for i, c in enumerate(el.iter(f"{_NS}c")):
-                text = _cell_text(c, shared)
+                text = _cell_text(c, shared, dates, day_zero)
                 ref = c.get("r")
                 cells[_column_index(ref) if ref else i] = text
             yield r, cells
@@ -124,11 +169,11 @@ def decode_workbook(name: str, content: bytes, sheets: Mapping[str, bool],
     """
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
         paths = _sheet_paths(zf)
-        shared = _shared_strings(zf)
+        shared, dates, day_zero = _shared_strings(zf), _date_styles(zf), _day_zero(zf)
         for sheet, wants_date in sheets.items():
             if sheet not in paths:
                 raise ValueError(f"sheet {sheet!r} not found in {name}")
-            rows = sheet_rows(zf, paths[sheet], shared)
+            rows = sheet_rows(zf, paths[sheet], shared, dates, day_zero)
             header_row = next(rows, None)
             if header_row is None:
                 raise ValueError(f"sheet {sheet!r} of {name} has no header row")

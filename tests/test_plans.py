@@ -91,7 +91,9 @@ def test_scan_count_sees_a_repeated_scan(spark, source):
 
 @pytest.mark.parametrize("name", ["country_yoy", "segment_country_yoy", "daily_yoy", "segment_daily_yoy",
                                   "main_detail", "segment_detail", "segment_daily_summary",
-                                  "eu_country_day_counts"])
+                                  "eu_country_day_counts", "monthly_activation_trend", "history_orphan_counts",
+                                  "usa_history_country_yoy", "tha_history_country_yoy", "partner_match_audit",
+                                  "usa_partner_detail", "tha_country_day_counts", "feed_validation_summary"])
 def test_each_input_is_scanned_once(spark, source, name):
     files = scanned_files(getattr(jobs, name)(spark, source))
     assert files and len(files) == len(set(files)), files

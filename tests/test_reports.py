@@ -8,10 +8,11 @@ import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from simtally import jobs
 from simtally.plans.report import activation_report as build_report
-from simtally.sources.bundle import committed_run, read_bundle
+from simtally.sources.bundle import committed_run, read_bundle, write_bundle
 from simtally.sources.parquet import market_tables
 from tests.oracle_check import normalise
 
@@ -103,3 +104,30 @@ def test_missing_feed_column_fails_before_writing(spark, data_root, tmp_path):
     with pytest.raises(ValueError, match="ICCID"):
         build_report(spark, markets, str(tmp_path / "bundle"))
     assert not os.path.exists(tmp_path / "bundle")
+
+
+def test_exported_summary_holds_the_returned_lines(spark, data_root, tmp_path):
+    source = os.path.join(data_root, "sf0.01")
+    rows = jobs.daily_summary_export(spark, source, output_root=str(tmp_path)).orderBy("position").collect()
+    run_dir = committed_run(spark, f"{tmp_path}/daily_summary_export", "latest")
+    assert _export_lines(run_dir, "daily_summary") == [["Date", "Count"], *([r["Date"], str(r["Count"])] for r in rows)]
+
+
+def test_a_stopped_run_leaves_the_earlier_result(spark, data_root, tmp_path):
+    earlier = jobs.eu_feed_quarantine(spark, os.path.join(data_root, "odd"), output_root=str(tmp_path))
+    rows, root = normalise(earlier.collect()), f"{tmp_path}/eu_feed_quarantine"
+    run = committed_run(spark, root, "latest")
+    stops = spark.range(1).select(F.raise_error(F.lit("stopped half-way")).cast("string").alias("reason"))
+    with pytest.raises(Exception, match="stopped half-way"):
+        write_bundle(spark, {"accepted": spark.range(1), "quarantined": stops}, root, "latest")
+    assert committed_run(spark, root, "latest") == run
+    assert normalise(earlier.collect()) == rows
+
+
+@pytest.mark.parametrize(("report", "tables"), [
+    ("main_market_report", TABLES[:6]), ("usa_market_report", ("usa_partner_detail", "usa_country_matrix")),
+])
+def test_market_reports_hold_their_tables(spark, data_root, tmp_path, report, tables):
+    source = os.path.join(data_root, "sf0.01")
+    written = getattr(jobs, report)(spark, source, output_root=str(tmp_path)).collect()
+    assert {r["table_name"]: r["row_count"] for r in written} == {t: getattr(jobs, t)(spark, source).count() for t in tables}

@@ -11,6 +11,8 @@ anchors at the same place, so windows are only compared under their anchor.
 3. Elsewhere the windows of an anchor are put in suffix order.  The previous
    and next smaller position in that order give each window's longest previous
    factor; where the first copy goes too, its neighbours in the order suffice.
+4. An anchor with very many different stretches is no task of its own: its
+   windows are hashed, and Spark counts equal ones across the cluster.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ from simtally.llm.textbytes import Hasher, Slice, map_batches, map_slices, mix,
 
 LENGTH = 200
 ANCHOR = 48
+# Different stretches of one anchor that a single task puts in suffix order.
+CROWD = 250
 
 
 def find_anchors(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR) -> DataFrame:
@@ -114,7 +118,28 @@ def compare_windows(stretches: DataFrame, length: int, keep_first: bool) -> Data
     return map_batches(stretches.repartition("anchor").sortWithinPartitions("anchor"), compare, "doc_id long, first int, last int")
 
 
-def repeated_windows(docs: DataFrame, length: int = LENGTH, keep_first: bool = True) -> DataFrame:
+def match_windows(texts: DataFrame, length: int, keep_first: bool) -> DataFrame:
+    """``doc_id, first, last``: the same for anchors with more stretches than one task should hold.
+
+    ``texts`` has ``doc_id, text, cuts``.
+    """
+
+    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in batches:
+            for doc_id, text, cuts in zip(*(c.to_pylist() for c in batch.columns)):
+                for c in cuts:
+                    window = Hasher(np.frombuffer(text[c["first"] : c["last"] + length], np.uint8)).every(length)
+                    yield {"window": window.view(np.int64), "doc_id": np.full(len(window), doc_id), "first": c["first"] + np.arange(len(window))}
+
+    windows = stored(map_batches(texts, hashes, "window long, doc_id long, first int"), "repeated_spans")
+    often = windows.groupBy("window").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "first")).alias("rep")).where("n > 1")
+    found = windows.join(often, "window")
+    if keep_first:
+        found = found.where(F.struct("doc_id", "first") != F.col("rep"))
+    return found.select("doc_id", "first", F.col("first").alias("last"))
+
+
+def repeated_windows(docs: DataFrame, length: int = LENGTH, keep_first: bool = True, crowd: int = CROWD) -> DataFrame:
     """``doc_id, first, last``: starts of the windows to remove, as ranges.
 
     With ``keep_first`` the first occurrence, by document and place, stays.
@@ -134,10 +159,15 @@ def repeated_windows(docs: DataFrame, length: int = LENGTH, keep_first: bool = T
     several = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("n").alias("least")).where(
         "kinds > 1" if keep_first else "kinds > 1 and least = 1"
     )
-    wanted = (
-        kinds.join(several.select("anchor"), "anchor")
-        .groupBy("rep.doc_id").agg(F.collect_list(F.struct("anchor", "rep.first", "rep.last", "rep.at")).alias("cuts"))
-    )
+    cuts = kinds.join(several.select("anchor", (F.col("kinds") > crowd).alias("crowded")), "anchor")
+    source = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
+
+    def texts(crowded: bool) -> DataFrame:
+        wanted = (
+            cuts.where(F.col("crowded") == crowded)
+            .groupBy("rep.doc_id").agg(F.collect_list(F.struct("anchor", "rep.first", "rep.last", "rep.at")).alias("cuts"))
+        )
+        return source.join(wanted, "doc_id").select("doc_id", "text", "cuts")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
@@ -147,12 +177,15 @@ def repeated_windows(docs: DataFrame, length: int = LENGTH, keep_first: bool = T
                     "at": [c["at"] for c in cuts], "bytes": [text[c["first"] : c["last"] + length] for c in cuts],
                 }
 
-    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(wanted, "doc_id").select("doc_id", "text", "cuts")
-    stretches = map_batches(texts, cut, "anchor long, doc_id long, first int, at int, bytes binary")
-    return whole.select("doc_id", "first", "last").union(compare_windows(stretches, length, keep_first))
+    stretches = map_batches(texts(False), cut, "anchor long, doc_id long, first int, at int, bytes binary")
+    return (
+        whole.select("doc_id", "first", "last")
+        .union(compare_windows(stretches, length, keep_first))
+        .union(match_windows(texts(True), length, keep_first))
+    )
 
 
-def remove_repeated_spans(docs: DataFrame, length: int = LENGTH, keep_first: bool = True) -> DataFrame:
+def remove_repeated_spans(docs: DataFrame, length: int = LENGTH, keep_first: bool = True, crowd: int = CROWD) -> DataFrame:
     """One row per document: ``doc_id, n_bytes, n_removed, spans, kept``.
 
     Every byte inside a string of ``length`` bytes that also starts elsewhere,
@@ -164,7 +197,7 @@ def remove_repeated_spans(docs: DataFrame, length: int = LENGTH, keep_first: boo
     gives an empty result.
     """
     docs = docs.select("doc_id", "text")
-    windows = repeated_windows(docs, length, keep_first)
+    windows = repeated_windows(docs, length, keep_first, crowd)
     # Many windows repeat for several reasons; each range counts once, and runs are merged per document.
     marks = windows.distinct().groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("windows"))
 

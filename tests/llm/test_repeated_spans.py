@@ -22,8 +22,9 @@ def brute_force(rows, length, keep_first):
     return out
 
 
+@pytest.mark.parametrize("crowd", [250, 1])
 @pytest.mark.parametrize("keep_first", [True, False])
-def test_equals_brute_force(documents, keep_first):
+def test_equals_brute_force(documents, keep_first, crowd):
     rng = random.Random(7)
     some = lambda n: "".join(rng.choices("abcdé ", k=n))
     passages = [some(rng.randint(150, 700)) for _ in range(6)]
@@ -37,7 +38,7 @@ def test_equals_brute_force(documents, keep_first):
         rows.append((i * 13 % 61, text))
     rows += [(100, None), (101, ""), (102, "ab" * 300), (103, "x" * 199), (104, "x" * 201), (105, passages[0]), (106, passages[0]), (107, passages[0])]
     docs = documents(rows).withColumn("first", F.lit("clash")).withColumn("anchor", F.lit("clash"))
-    got = {r.doc_id: r for r in remove_repeated_spans(docs, keep_first=keep_first).collect()}
+    got = {r.doc_id: r for r in remove_repeated_spans(docs, keep_first=keep_first, crowd=crowd).collect()}
     want = brute_force(rows, 200, keep_first)
     assert {i: bytes(r.kept) for i, r in got.items()} == want
     for i, text in rows:

@@ -12,7 +12,7 @@ anchors at the same place, so windows are only compared under their anchor.
    and next smaller position in that order give each window's longest previous
    factor; where the first copy goes too, its neighbours in the order suffice.
 4. An anchor with very many different stretches is no task of its own: its
-   windows are hashed, and Spark counts equal ones across the cluster.
+   windows are hashed, dealt out over the cluster and sorted by hash.
 """
 
 from __future__ import annotations
@@ -131,12 +131,23 @@ def match_windows(texts: DataFrame, length: int, keep_first: bool) -> DataFrame:
                     window = Hasher(np.frombuffer(text[c["first"] : c["last"] + length], np.uint8)).every(length)
                     yield {"window": window.view(np.int64), "doc_id": np.full(len(window), doc_id), "first": c["first"] + np.arange(len(window))}
 
-    windows = stored(map_batches(texts, hashes, "window long, doc_id long, first int"), "repeated_spans")
-    often = windows.groupBy("window").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "first")).alias("rep")).where("n > 1")
-    found = windows.join(often, "window")
-    if keep_first:
-        found = found.where(F.struct("doc_id", "first") != F.col("rep"))
-    return found.select("doc_id", "first", F.col("first").alias("last"))
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        window, doc_id, first = np.zeros((3, 0), np.int64)
+        repeats = np.zeros(0, bool)  # whether the row held back equals the one before it
+        for batch in batches:
+            window, doc_id, first = (np.append(h, c.to_numpy()) for h, c in zip((window, doc_id, first), batch.columns))
+            same = window[1:] == window[:-1]
+            before = np.append(repeats if len(repeats) else [False], same)
+            hit = before[:-1] if keep_first else before[:-1] | same
+            yield {"doc_id": doc_id[:-1][hit], "first": first[:-1][hit], "last": first[:-1][hit]}
+            window, doc_id, first, repeats = window[-1:], doc_id[-1:], first[-1:], before[-1:]
+        if repeats.any():
+            yield {"doc_id": doc_id, "first": first, "last": first}
+
+    windows = map_batches(texts, hashes, "window long, doc_id long, first int")
+    # Rows stream past in order, and a stretch's windows differ, so a passage in very many documents is still dealt out.
+    dealt = windows.repartition("window").sortWithinPartitions("window", "doc_id", "first")
+    return map_batches(dealt, match, "doc_id long, first int, last int")
 
 
 def repeated_windows(docs: DataFrame, length: int = LENGTH, keep_first: bool = True, crowd: int = CROWD) -> DataFrame:
@@ -146,7 +157,8 @@ def repeated_windows(docs: DataFrame, length: int = LENGTH, keep_first: bool = T
     """
     anchors = find_anchors(docs, length)
     often = anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    anchors = stored(anchors.join(often, "anchor"), "repeated_spans")
+    # Stored first, so that Spark can split the rows of a very frequent anchor in the join.
+    anchors = stored(anchors.join(stored(often, "repeated_spans"), "anchor"), "repeated_spans")
     kinds = stored(
         anchors.groupBy("anchor", "stretch")
         .agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "first", "last", "at")).alias("rep")),

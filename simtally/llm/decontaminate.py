@@ -1,12 +1,11 @@
 """Find benchmark items that occur in documents, copied whole or slightly changed.
 
 Documents are read through windows as long as the items.  A window is placed
-wherever a document shares a five-word shingle with the benchmark, where the
-shingle's place in its item says; any other window has similarity 0 to every
-item.  A window's SimHash is looked up in a multi-index over the items:
-fingerprints are cut into one block more than the radius, so two within the
-radius agree in at least one block.  Candidates are then compared exactly by
-their weighted shingles.
+wherever a document shares a five-word shingle with an item, where the
+shingle's place in the item says; any other window has similarity 0 to it.
+Items of which a document lacks too many shingles are dropped, and the
+windows of the others are compared exactly by their weighted shingles, so no
+item is lost to an estimate.
 """
 
 from __future__ import annotations
@@ -17,8 +16,6 @@ from pyspark.sql import functions as F
 from simtally.llm.frames import lower_ascii, read_table, stored
 
 SHINGLE_WORDS = 5
-# Texts with a similarity of 0.8 have words in common to 93% or more; 11 of 64 bits leave room for that.
-RADIUS = 11
 LEAST_SIMILARITY = 0.8
 
 
@@ -39,26 +36,6 @@ def shingles(column: str) -> Column:
     )
 
 
-def simhash(column: str) -> Column:
-    """64-bit SimHash of a column of words; a word counts as often as it occurs."""
-    return F.expr(
-        f"""transform(array(transform({column}, w -> xxhash64(w))), hashes -> aggregate(sequence(0, 63), 0L, (sum, bit) -> sum |
-            IF(2 * size(filter(hashes, h -> (shiftrightunsigned(h, bit) & 1L) = 1L)) > size(hashes), shiftleft(1L, bit), 0L)))[0]"""
-    )
-
-
-def blocks(fingerprint: str, radius: int) -> Column:
-    """The blocks of a fingerprint as ``(block, bits)``, one more than ``radius``."""
-    edges = [64 * i // (radius + 1) for i in range(radius + 2)]
-    return F.array(*[
-        F.struct(
-            F.lit(i).alias("block"),
-            F.shiftrightunsigned(fingerprint, low).bitwiseAND(F.lit((1 << (high - low)) - 1).cast("long")).alias("bits"),
-        )
-        for i, (low, high) in enumerate(zip(edges, edges[1:]))
-    ])
-
-
 def weighted_similarity(left: str, right: str) -> Column:
     """Shared weight of two shingle lists over their joint weight; a shingle weighs as often as it occurs."""
     return F.expr(
@@ -68,9 +45,7 @@ def weighted_similarity(left: str, right: str) -> Column:
     )
 
 
-def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, least_similarity: float = LEAST_SIMILARITY, radius: int = RADIUS
-) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, least_similarity: float = LEAST_SIMILARITY) -> DataFrame:
     """Benchmark items found in documents: ``doc_id, item_id, similarity, first_word, n_words``.
 
     One row per document and item, for the window most like the item:
@@ -83,44 +58,36 @@ def find_leaks(
     items = stored(
         benchmark.select("item_id", words(F.col("text")).alias("item_words"))
         .where(F.size("item_words") > 0)
-        .withColumn("item_shingles", shingles("item_words"))
-        .withColumn("item_print", simhash("item_words"))
-        .withColumn("item_size", F.size("item_words")),
+        .select("item_id", F.size("item_words").alias("item_size"), shingles("item_words").alias("item_shingles")),
         "decontaminate",
     )
-    anchors = stored(
-        items.select("item_size", F.posexplode("item_shingles").alias("place", "shingle")).distinct(), "decontaminate"
+    anchors = items.select(
+        "item_id", "item_size", F.size("item_shingles").alias("weight"), F.posexplode("item_shingles").alias("place", "shingle")
     )
     texts = docs.select("doc_id", words(F.col("text")).alias("words"))
     starts = (
         texts.select("doc_id", F.posexplode(shingles("words")).alias("at", "shingle"))
         .join(anchors, "shingle")
-        .select("doc_id", F.greatest(F.col("at") - F.col("place"), F.lit(0)).alias("first_word"), "item_size")
+        .groupBy("doc_id", "item_id", "item_size", "weight")
+        .agg(
+            F.collect_set("place").alias("places"),
+            F.collect_set(F.greatest(F.col("at") - F.col("place"), F.lit(0))).alias("first_words"),
+        )
+        # The joint weight is at least the item's own, so a window can't be similar enough with fewer shingles.
+        .where(F.size("places") >= least_similarity * F.col("weight") - 1e-6)
         .groupBy("doc_id")
-        .agg(F.collect_set(F.struct("first_word", "item_size")).alias("windows"))
+        .agg(F.collect_list(F.struct("item_id", "item_size", "first_words")).alias("found"))
     )
-    windows = stored(
+    compared = (
         docs.select("doc_id", "text")
         .join(starts, "doc_id")
-        .select("doc_id", "windows", words(F.col("text")).alias("words"))
-        .select("doc_id", "words", F.explode("windows").alias("w"))
-        .select("doc_id", "w.first_word", F.expr("slice(words, w.first_word + 1, w.item_size)").alias("window_words"))
+        .select("doc_id", words(F.col("text")).alias("words"), "found")
+        .select("doc_id", "words", F.inline("found"))
+        .select("doc_id", "words", "item_id", "item_size", F.explode("first_words").alias("first_word"))
+        .select("doc_id", "item_id", "first_word", F.expr("slice(words, first_word + 1, item_size)").alias("window_words"))
         .where(F.size("window_words") > 0)
-        .withColumn("window_print", simhash("window_words")),
-        "decontaminate",
-    )
-    index = items.select("item_id", "item_print", F.inline(blocks("item_print", radius)))
-    near = (
-        windows.select("doc_id", "first_word", F.size("window_words").alias("n_words"), "window_print", F.inline(blocks("window_print", radius)))
-        .join(index, ["block", "bits"])
-        .where(F.bit_count(F.col("window_print").bitwiseXOR(F.col("item_print"))) <= radius)
-        .select("doc_id", "first_word", "n_words", "item_id")
-        .distinct()
-    )
-    compared = (
-        near.join(windows.withColumn("n_words", F.size("window_words")), ["doc_id", "first_word", "n_words"])
+        .select("doc_id", "item_id", "first_word", F.size("window_words").alias("n_words"), shingles("window_words").alias("window_shingles"))
         .join(items.select("item_id", "item_shingles"), "item_id")
-        .withColumn("window_shingles", shingles("window_words"))
         .withColumn("similarity", weighted_similarity("window_shingles", "item_shingles"))
         .where(F.col("similarity") >= least_similarity)
     )

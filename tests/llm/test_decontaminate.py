@@ -3,7 +3,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from simtally.llm.decontaminate import blocks, find_leaks
+from simtally.llm.decontaminate import find_leaks
 
 
 def similarity(a, b):
@@ -45,6 +45,21 @@ def test_finds_what_brute_force_finds(documents, spark):
     assert find_leaks(docs.limit(0), benchmark).count() == 0 and find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
-def test_blocks_cover_the_fingerprint(spark):
-    [[found]] = spark.createDataFrame([(-1,)], "f long").select(blocks("f", 11)).collect()
-    assert len(found) == 12 and sum(b.bits.bit_length() for b in found) == 64
+def test_changed_items_are_all_found(documents, spark):
+    rng = random.Random(12)
+    some = lambda n: ["".join(rng.choices("abcdefghijklmnop", k=7)) for _ in range(n)]
+    items, rows = [], []
+    for i in range(900):
+        item = some((15, 24, 400)[i % 3])
+        copy = list(item)
+        if i % 3 == 0:
+            copy[0] = "changed"
+        elif i % 3 == 1:  # as by quotation marks
+            copy[0], copy[-1] = f'"{copy[0]}', f'{copy[-1]}"'
+        else:  # one clause replaced
+            copy[150:188] = some(38)
+        assert similarity(copy, item) >= 0.8
+        items.append((i, " ".join(item)))
+        rows.append((i, " ".join(some(5) + copy + some(5))))
+    found = find_leaks(documents(rows), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i) for i in range(900)]

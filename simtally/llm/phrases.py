@@ -1,15 +1,18 @@
 """Phrases whose words occur together far more often than apart, ranked for each language.
 
-Tasks count words and phrases in a trie of word numbers.  Its upper levels
-are few: below a first word lies a hash table of all phrases that start with
-it, and a table that grows too large is burst into one per second word.
-When a trie is full, its largest subtrees leave it, each as a run sorted by
-word numbers, and Spark adds up the runs phrase by phrase.  So memory depends
-neither on the size of a partition nor on its vocabulary, and a frequent
-first word is no one task's burden.
-
-Only phrases that occur often enough are compared further.  Parts of a
-frequent phrase are at least as frequent, so their counts are at hand.
+Words are counted first, then phrases of two words, then those of three.  A
+phrase is counted only if both shorter phrases in it are frequent, which
+leaves out most of them, since most phrases occur once.  A bitmap of fixed
+size tells tasks what is frequent; a phrase that it lets through by chance is
+counted and then found rare.
+
+Tasks count in a trie of word numbers.  Its upper levels are few: below a
+first word lies a hash table of all phrases that start with it, and a table
+that grows too large is burst into one per second word.  When a trie is full,
+its largest subtrees leave it, each as a run sorted by word numbers, and
+Spark adds up the runs phrase by phrase.  So memory depends neither on the
+size of a partition nor on its vocabulary, and a frequent first word is no
+one task's burden.
 
 - Null texts count as empty, a null language as ``und``.
 - Repeated rows count each time.  An empty table gives no rows.
@@ -19,13 +22,16 @@ frequent phrase are at least as frequent, so their counts are at hand.
 
 from __future__ import annotations
 
+import zlib
+from array import array
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from simtally.llm.frames import read_table, stored
@@ -43,25 +49,62 @@ MAX_WORDS = 1 << BITS
 
 CHUNK_BYTES = 1 << 20
 BURST_PHRASES = 50_000
-TRIE_PHRASES = 2_000_000
+# Phrases and different words that the tries of one task hold.
+TRIE_PHRASES = 500_000
+
+# Places of the bitmap of frequent phrases; it takes 8 MB.
+PLACES = 1 << 26
+FACTOR = 1_000_003
+
+RUNS = "lang string, phrase binary, n long"
+
 
-RUNS = "lang string, phrase binary, words int, n long"
+class WordNumbers(dict):
+    """Numbers words as they come, and keeps a hash of each."""
+
+    def __init__(self, lang: str):
+        super().__init__({b".": 0})  # number 0 stands for the end of a piece
+        self.seed = zlib.crc32(lang.encode() + b" ")
+        self.hashes = array("q", [0])
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self)
+        self.hashes.append(zlib.crc32(word, self.seed))
+        return number
+
+
+def place_of(lang: Column, phrase: Column) -> Column:
+    """The place of a phrase in the bitmap."""
+    return F.aggregate(
+        F.split(phrase, " "), F.lit(0).cast("long"),
+        lambda place, word: (place * FACTOR + F.crc32(F.concat(lang, F.lit(" "), word).cast("binary"))) % PLACES,
+    )
+
+
+def frequent_places(phrases: DataFrame) -> np.ndarray:
+    """The bitmap of some phrases: 8 MB, however many there are."""
+    place = place_of(F.col("lang"), F.col("phrase")) + 1
+    blocks = phrases.groupBy(F.bitmap_bucket_number(place).alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    bitmap = np.zeros(PLACES // 8, np.uint8)
+    for block, bits in blocks.collect():
+        bitmap[(block - 1) * len(bits) : block * len(bits)] = np.frombuffer(bits, np.uint8)
+    return bitmap
 
 
 class PhraseTrie:
-    """Counts of all phrases of up to ``longest`` words, by the numbers of their words.
+    """Counts of the phrases of ``length`` words, by the numbers of their words.
 
-    The key 0, which has no words, counts all words.
+    Only phrases whose shorter phrases are in the bitmap ``frequent`` are
+    counted.  Next to single words, the key 0, which has no words, counts all
+    words.
     """
 
-    def __init__(self, longest: int = 3, burst: int = BURST_PHRASES):
-        self.longest, self.burst = longest, burst
+    def __init__(self, lang: str, length: int, frequent: np.ndarray | None = None, burst: int = BURST_PHRASES):
+        self.lang, self.length, self.frequent, self.burst = lang, length, frequent, burst
         self.clear()
 
     def clear(self) -> None:
-        self.numbers: defaultdict[bytes, int] = defaultdict()
-        self.numbers.default_factory = self.numbers.__len__
-        self.numbers[b"."]  # number 0 stands for the end of a piece
+        self.numbers = WordNumbers(self.lang)
         self.tables: dict[int, dict[int, int]] = {}
         self.opened: set[int] = set()
         self.size = 0
@@ -70,16 +113,23 @@ class PhraseTrie:
         """Count a text in which lone full stops end pieces; phrases within its first ``seen`` words are known."""
         words = text.split()
         word = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
-        new = np.arange(len(word)) >= seen
-        whole = word > 0
-        phrase = word << FIRST
-        keys = [np.zeros(int((whole & new).sum()), np.int64), phrase[whole & new]]
-        for length in range(2, self.longest + 1):
-            follows = word[length - 1 :]
-            whole = whole[:-1] & (follows > 0)
-            phrase = phrase[:-1] | follows << (FIRST - (length - 1) * BITS)
-            keys.append(phrase[whole & new[length - 1 :]])
-        self._put(*np.unique(np.concatenate(keys), return_counts=True), FIRST)
+        n = max(0, len(word) - self.length + 1)
+        whole = np.arange(n) + self.length > seen
+        keys = np.zeros(n, np.int64)
+        for i in range(self.length):
+            part = word[i : i + n]
+            whole &= part > 0
+            keys |= part << (FIRST - i * BITS)
+        if self.length == 1:
+            keys = np.concatenate([np.zeros(int(whole.sum()), np.int64), keys[whole]])
+        else:
+            hashes = np.frombuffer(self.numbers.hashes, np.int64)[word]
+            place = np.zeros(n + 1, np.int64)
+            for i in range(self.length - 1):
+                place = (place * FACTOR + hashes[i : i + n + 1]) % PLACES if n else place
+            known = self.frequent[place >> 3] >> (place & 7) & 1 > 0
+            keys = keys[whole & known[:-1] & known[1:]]
+        self._put(*np.unique(keys, return_counts=True), FIRST)
 
     def _put(self, keys: np.ndarray, counts: np.ndarray, level: int) -> None:
         """Add sorted keys to the tables of their first word, or first two words if that table has burst."""
@@ -114,16 +164,13 @@ class PhraseTrie:
                 table = self.tables.pop(tops.pop())
                 self.size -= len(table)
                 taken.update(table)
+            all_words = taken.pop(0, 0)
+            if all_words:
+                yield {"lang": [self.lang], "phrase": [b""], "n": [all_words]}
             keys = np.array(sorted(taken), np.int64)
-            counts = np.fromiter(map(taken.__getitem__, keys.tolist()), np.int64)
-            parts = [keys >> FIRST, keys >> SECOND & (MAX_WORDS - 1), keys & (MAX_WORDS - 1)]
-            lengths = sum((part > 0).astype(np.int32) for part in parts)
-            for length in range(self.longest + 1):
-                rows = lengths == length
-                if rows.any():
-                    columns = [names.take(pa.array(part[rows])) for part in parts[:length]]
-                    phrase = pc.binary_join_element_wise(*columns, pa.scalar(b" ", pa.binary())) if length else [b""] * int(rows.sum())
-                    yield {"phrase": phrase, "words": lengths[rows], "n": counts[rows]}
+            parts = [names.take(pa.array(keys >> FIRST - i * BITS & MAX_WORDS - 1)) for i in range(self.length)]
+            phrases = pc.binary_join_element_wise(*parts, pa.scalar(b" ", pa.binary()))
+            yield {"lang": [self.lang] * len(keys), "phrase": phrases, "n": [taken[key] for key in keys.tolist()]}
 
 
 def chunks(texts: list[bytes], context: int) -> Iterator[tuple[bytes, int]]:
@@ -143,12 +190,12 @@ def chunks(texts: list[bytes], context: int) -> Iterator[tuple[bytes, int]]:
                 break
             chunk = b" ".join([*before, plain[start:end]])
             yield chunk, len(before)
-            before, start = chunk.rsplit(None, context)[-context:], end
+            before, start = chunk.rsplit(None, context)[-context:] if context else [], end
         if before:
             yield b" ".join([*before, plain[start:]]), len(before)
             continue
-        held.append(plain)
-        size += len(plain)
+        held.append(plain[start:])
+        size += len(held[-1])
         if size > CHUNK_BYTES:
             yield b" . ".join(held), 0
             held, size = [], 0
@@ -156,41 +203,49 @@ def chunks(texts: list[bytes], context: int) -> Iterator[tuple[bytes, int]]:
         yield b" . ".join(held), 0
 
 
-def count_runs(batches: Iterator[pa.RecordBatch], longest: int, trie_phrases: int) -> Iterator[dict]:
+def count_runs(batches: Iterator[pa.RecordBatch], new_trie: Callable[[str], PhraseTrie], trie_phrases: int) -> Iterator[dict]:
     """Phrase counts of a partition, as the runs that its tries spill."""
-    tries: defaultdict[str, PhraseTrie] = defaultdict(lambda: PhraseTrie(longest))
-
-    def spilled(lang: str, keep: int) -> Iterator[dict]:
-        for run in tries[lang].spill(keep):
-            yield run | {"lang": [lang] * len(run["n"])}
-
+    tries: dict[str, PhraseTrie] = {}
     for batch in batches:
         by_lang = defaultdict(list)
         for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").cast(pa.binary()).to_pylist()):
             by_lang[lang].append(text or b"")
         for lang, texts in by_lang.items():
-            for chunk, seen in chunks(texts, longest - 1):
-                # A chunk has at most one word for every two of its bytes.
-                if len(tries[lang].numbers) + len(chunk) // 2 >= MAX_WORDS:
-                    yield from spilled(lang, 0)
-                    tries[lang].clear()
-                tries[lang].add(chunk, seen)
-                while sum(trie.size for trie in tries.values()) > trie_phrases:
-                    largest = max(tries, key=lambda name: tries[name].size)
-                    yield from spilled(largest, tries[largest].size // 2)
-    for lang in tries:
-        yield from spilled(lang, 0)
-
-
-def count_phrases(docs: DataFrame, longest: int = 3, trie_phrases: int = TRIE_PHRASES) -> DataFrame:
-    """How often every word and phrase occurs in each language: ``lang, phrase, words, a``.
+            trie = tries.setdefault(lang, new_trie(lang))
+            for chunk, seen in chunks(texts, trie.length - 1):
+                trie.add(chunk, seen)
+                while sum(t.size for t in tries.values()) > trie_phrases:
+                    largest = max(tries.values(), key=lambda t: t.size)
+                    yield from largest.spill(largest.size // 2)
+                while sum(len(t.numbers) for t in tries.values()) > trie_phrases + len(tries):
+                    largest = max(tries.values(), key=lambda t: len(t.numbers))
+                    yield from largest.spill()
+                    largest.clear()
+    for trie in tries.values():
+        yield from trie.spill()
+
+
+def count_phrases(docs: DataFrame, longest: int = 3, least: int = 10, trie_phrases: int = TRIE_PHRASES) -> DataFrame:
+    """Words and phrases that occur ``least`` times in a language: ``lang, phrase, words, a``.
 
     The empty phrase, of 0 words, has the number of all words.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    runs = map_batches(texts, lambda batches: count_runs(batches, longest, trie_phrases), RUNS)
-    totals = runs.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("a"))
-    return totals.withColumn("phrase", F.col("phrase").cast("string"))
+    context = docs.sparkSession.sparkContext
+    levels: list[DataFrame] = []
+    for length in range(1, longest + 1):
+        frequent = context.broadcast(frequent_places(levels[-1].where("words > 0")) if levels else None)
+
+        def work(batches: Iterator[pa.RecordBatch], length=length, frequent=frequent) -> Iterator[dict]:
+            return count_runs(batches, lambda lang: PhraseTrie(lang, length, frequent.value), trie_phrases)
+
+        totals = map_batches(texts, work, RUNS).groupBy("lang", "phrase").agg(F.sum("n").alias("a"))
+        is_empty = F.octet_length("phrase") == 0
+        kept = totals.where((F.col("a") >= least) | is_empty).select(
+            "lang", F.col("phrase").cast("string").alias("phrase"), F.when(is_empty, 0).otherwise(length).alias("words"), "a"
+        )
+        levels.append(stored(kept, "phrases"))
+    return reduce(DataFrame.unionByName, levels)
 
 
 def collocations(
@@ -206,7 +261,7 @@ def collocations(
     Returns ``lang, rank, phrase, a, l, r, n, score``: the counts of the
     phrase, of the two parts and of all words of the language.
     """
-    counts = stored(count_phrases(docs, longest, trie_phrases).where((F.col("a") >= least) | (F.col("words") == 0)), "phrases")
+    counts = count_phrases(docs, longest, least, trie_phrases)
     parts = counts.where("words > 0")
     candidates = counts.where("words > 1")
     cuts = candidates.select("lang", "phrase", "a", "words", F.explode(F.sequence(F.lit(1), F.col("words") - 1)).alias("k")).select(

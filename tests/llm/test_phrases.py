@@ -6,9 +6,10 @@ import re
 from collections import Counter
 
 import duckdb
+import numpy as np
 import pytest
 
-from simtally.llm.phrases import COLLOCATIONS_SQL, PhraseTrie, chunks, collocations, collocations_query, count_phrases
+from simtally.llm.phrases import COLLOCATIONS_SQL, PLACES, PhraseTrie, chunks, collocations, collocations_query, count_phrases
 
 
 def plain_counts(rows):
@@ -32,11 +33,14 @@ TEXTS = [
 ]
 
 
-@pytest.mark.parametrize("trie_phrases", [1, 10, 1000])
-def test_counts_equal_a_plain_count(spark, trie_phrases):
+@pytest.mark.parametrize(("trie_phrases", "least"), [(1, 1), (10, 7), (1000, 1)])
+def test_counts_equal_a_plain_count(spark, trie_phrases, least):
     df = spark.createDataFrame([(lang, text, 1) for lang, text in TEXTS * 3], "lang string, text string, n long")
-    got = {(r.lang, r.phrase): r.a for r in count_phrases(df, trie_phrases=trie_phrases).collect()}
-    assert got == plain_counts(TEXTS * 3)
+    got = {(r.lang, r.phrase): r.a for r in count_phrases(df, least=least, trie_phrases=trie_phrases).collect()}
+    assert got == {key: n for key, n in plain_counts(TEXTS * 3).items() if n >= least or not key[1]}
+
+
+ALL_FREQUENT = np.full(PLACES // 8, 255, np.uint8)
 
 
 def spilled(trie):
@@ -47,27 +51,31 @@ def spilled(trie):
     return got
 
 
-def test_burst_tables_count_the_same():
-    trie = PhraseTrie(burst=5)
-    counts = Counter()
-    for _ in range(2):
-        text = " ".join(f"the w{i} v{i % 3} . the w1" for i in range(40))
-        trie.add(text.encode())
-        for (_, phrase), n in plain_counts([("en", text)]).items():
-            counts[phrase] += n
+def expected(texts, length):
+    counts = plain_counts([("en", t) for t in texts])
+    return {phrase: n for (_, phrase), n in counts.items() if len(phrase.split(" ")) == length or length == 1 and not phrase}
+
+
+@pytest.mark.parametrize("length", [2, 3])
+def test_burst_tables_count_the_same(length):
+    trie = PhraseTrie("en", length, ALL_FREQUENT, burst=5)
+    text = " ".join(f"the w{i} v{i % 3} . the w1" for i in range(40))
+    trie.add(text.encode())
+    trie.add(text.encode())
     assert trie.opened
-    assert spilled(trie) == counts
+    assert spilled(trie) == expected([text] * 2, length)
 
 
-def test_long_texts_are_counted_in_chunks(monkeypatch):
+@pytest.mark.parametrize("length", [1, 2, 3])
+def test_long_texts_are_counted_in_chunks(monkeypatch, length):
     monkeypatch.setattr("simtally.llm.phrases.CHUNK_BYTES", 40)
     texts = ["one two three. " * 30 + "no end here " * 20, "", "last", "x " * 60, "y" * 100 + " y"]
-    trie, cut = PhraseTrie(), 0
-    for chunk, seen in chunks([t.encode() for t in texts], 2):
+    trie, cut = PhraseTrie("en", length, ALL_FREQUENT), 0
+    for chunk, seen in chunks([t.encode() for t in texts], length - 1):
         trie.add(chunk, seen)
-        cut += seen > 0
+        cut += 1
     assert cut > 10
-    assert spilled(trie) == {phrase: n for (_, phrase), n in plain_counts([("en", t) for t in texts]).items()}
+    assert spilled(trie) == expected(texts, length)
 
 
 def test_equals_reference_sql(spark, data_root):

@@ -354,7 +354,7 @@ def activation_report(spark: SparkSession, source_dir: str, output_root: str | N
 
 def main_market_report(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
     """The six main-market tables, written as one committed bundle."""
-    main = _main(spark, source_dir).persist()
+    main = mm.MainMarket.from_tables(*market_tables(spark, source_dir, "eu"), held=True)
     try:
         tables = main_market_tables(main)
         return write_report(spark, tables, _out(spark, output_root, "main_market_report"), main.period.stamp, main.period)

@@ -227,26 +227,37 @@ class MainMarket:
     @classmethod
     def from_tables(cls, feed: DataFrame, master: DataFrame, history: DataFrame,
                     period: ReportPeriod | None = None, days_only: bool = False,
-                    null_ids_kept: bool = False) -> "MainMarket":
+                    null_ids_kept: bool = False, held: bool = False) -> "MainMarket":
         """Cleaned inputs and shared counts of one run.
 
+        A run that builds several tables is ``held``: the feed is persisted
+        before its latest date is taken, so it is read once.
+
         ``days_only`` keeps only rows that a day-of-month comparison uses
         (dated, day 1 to the cutoff), for runs that build nothing else;
         ``null_ids_kept`` is as in :func:`relevant_master_counts`.
         """
         feed_clean = clean_main_feed(feed)
-        period = period or report_anchor(feed_clean)
-        master_clean = clean_master(master)
-        counts = side_counts(feed_clean, prior_period_scan(history, period))
-        if days_only:
-            counts = counts.where(_compared_day(period))
-        mc = relevant_master_counts(master_clean, counts, null_ids_kept)
-        return cls(feed_clean, master_clean, period, counts, mc)
+        if held:
+            feed_clean.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            period = period or report_anchor(feed_clean)
+            master_clean = clean_master(master)
+            counts = side_counts(feed_clean, prior_period_scan(history, period))
+            if days_only:
+                counts = counts.where(_compared_day(period))
+            mc = relevant_master_counts(master_clean, counts, null_ids_kept)
+            market = cls(feed_clean, master_clean, period, counts, mc)
+            return market.persist() if held else market
+        except Exception:
+            feed_clean.unpersist()
+            raise
 
     def persist(self) -> "MainMarket":
         for name in ("feed", "counts", "counts_of_master"):
-            df = getattr(self, name).persist(StorageLevel.MEMORY_AND_DISK)
-            setattr(self, name, df)
+            df = getattr(self, name)
+            if not df.is_cached:
+                df.persist(StorageLevel.MEMORY_AND_DISK)
             self._cached.append(df)
         return self
 

@@ -134,7 +134,7 @@ def activation_report(spark: SparkSession, markets: Mapping[str, tuple[DataFrame
     eu_feed, eu_master, eu_history = markets["eu"]
     held: list = []
     with ThreadPoolExecutor(max_workers=3) as pool:
-        main_f = pool.submit(lambda: MainMarket.from_tables(eu_feed, eu_master, eu_history, period).persist())
+        main_f = pool.submit(lambda: MainMarket.from_tables(eu_feed, eu_master, eu_history, period, held=True))
         usa_f = pool.submit(partner_market_tables, "usa", *markets["usa"], categories=USA_MATRIX_COUNTRIES)
         tha_f = pool.submit(partner_market_tables, "tha", *markets["tha"])
         futures = (main_f, usa_f, tha_f)

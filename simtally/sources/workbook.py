@@ -2,8 +2,8 @@
 
 Spark has no Excel source, so each workbook file is read as one binary row
 and decoded inside ``mapInArrow`` with the standard library's ``zipfile``
-and incremental XML parsing; rows leave the task in Arrow batches.  A file
-cannot be split, so parallelism is one task per workbook.  The header row of
+and incremental XML parsing; rows leave the task in Arrow batches.  A sheet
+cannot be split, so each sheet of each workbook is a task of its own.  The header row of
 each sheet binds the id column (and, where asked, the date column) by fuzzy
 name, so workbooks with differently spelled headers can share a folder.
 """
@@ -17,6 +17,7 @@ import zipfile
 from collections.abc import Iterator, Mapping, Sequence
 from datetime import datetime, timedelta
 from decimal import Decimal
+from functools import reduce
 from xml.etree import ElementTree as ET
 
 import pyarrow as pa
@@ -235,9 +236,12 @@ def workbook_sheet_scan(spark: SparkSession, folder: str, sheets: Mapping[str, b
     files = spark.read.format("binaryFile").option("pathGlobFilter", file_glob).load(folder)
     files = files.select("path", "content")
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
-                yield from decode_workbook(path, content, wanted)
+    def sheet_rows_of(sheet: str, wants_date: bool) -> DataFrame:
+        def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
+                    yield from decode_workbook(path, content, {sheet: wants_date})
 
-    return files.mapInArrow(decode, OUTPUT_SCHEMA)
+        return files.mapInArrow(decode, OUTPUT_SCHEMA)
+
+    return reduce(DataFrame.unionByName, [sheet_rows_of(sheet, date) for sheet, date in wanted.items()])

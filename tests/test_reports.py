@@ -11,7 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from simtally import jobs
+from simtally.plans.main_market import MainMarket
 from simtally.plans.report import activation_report as build_report
+from simtally.plans.report import main_market_tables, write_report
 from simtally.sources.bundle import committed_run, read_bundle, write_bundle
 from simtally.sources.parquet import market_tables
 from tests.oracle_check import normalise
@@ -131,3 +133,20 @@ def test_market_reports_hold_their_tables(spark, data_root, tmp_path, report, ta
     source = os.path.join(data_root, "sf0.01")
     written = getattr(jobs, report)(spark, source, output_root=str(tmp_path)).collect()
     assert {r["table_name"]: r["row_count"] for r in written} == {t: getattr(jobs, t)(spark, source).count() for t in tables}
+
+
+def test_the_main_report_reads_its_feed_once(spark, sf001, tmp_path):
+    feed, master, history = market_tables(spark, sf001, "eu")
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    main = MainMarket.from_tables(feed.mapInArrow(count, feed.schema), master, history, held=True)
+    try:
+        write_report(spark, main_market_tables(main), str(tmp_path), main.period.stamp, main.period)
+    finally:
+        main.unpersist()
+    assert read.value == feed.count()

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from simtally.functions import month_start
 from simtally.operators.enrich import KEY, clean_master, country_dimension
 from simtally.operators.matrix import USA_MATRIX_COUNTRIES
 from simtally.operators.select import DATE_CANDIDATES, ID_CANDIDATES, resolve_column
@@ -273,6 +274,23 @@ def feed_history_reconciliation(spark: SparkSession, source_dir: str) -> DataFra
                                             _period(spark, source_dir))
 
 
+def activation_history_store(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
+    """Each activation of all markets once, stored by market and month; a later run replaces the table."""
+    table = hist.clean_activations(_histories(spark, source_dir)).withColumn("month", month_start("activation_date"))
+    root = _out(spark, output_root, "activation_history_store")
+    # Rebalancing gives each market and month few files, and a large one several.
+    write_bundle(spark, {"activations": table.hint("rebalance", "market", "month")}, root, "latest",
+                 partitions={"activations": ["market", "month"]})
+    stored = read_bundle(spark, root, "latest", ["activations"])["activations"]
+    return stored.select("market", KEY, "activation_date", "first_loaded_at", "copies")
+
+
+def country_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Activations by month, market and country against a year earlier, with subtotals."""
+    markets = {m: (*market_tables(spark, source_dir, m)[1:], spec.main) for m, spec in MARKETS.items()}
+    return hist.country_dashboard(markets)
+
+
 # ---- data quality --------------------------------------------------------
 
 def feed_validation_summary(spark: SparkSession, source_dir: str) -> DataFrame:

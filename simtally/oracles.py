@@ -50,6 +50,8 @@ ORACLE_SQL: dict[str, str] = {
     "monthly_activation_trend": h.MONTHLY_ACTIVATION_TREND_SQL,
     "eu_country_monthly": h.EU_COUNTRY_MONTHLY_SQL,
     "approx_distinct_sims_by_country_month": h.APPROX_DISTINCT_SIMS_BY_COUNTRY_MONTH_SQL,
+    "activation_history_store": h.ACTIVATION_HISTORY_STORE_SQL,
+    "country_dashboard": h.COUNTRY_DASHBOARD_SQL,
     "feed_history_reconciliation": h.FEED_HISTORY_RECONCILIATION_SQL,
     "activation_stream_daily_counts": s.ACTIVATION_STREAM_DAILY_COUNTS_SQL,
     "feed_stream_ingest": s.FEED_STREAM_INGEST_SQL,

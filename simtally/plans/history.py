@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from simtally.functions import clean_id, gap, month_start, pct_change
+from simtally.functions import clean_category, clean_id, gap, month_start, pct_change
 from simtally.operators.enrich import KEY, clean_master, enrich_counts, fact_counts, master_counts
-from simtally.operators.select import day_window
+from simtally.operators.select import day_window, outside_segment
 from simtally.plans.main_market import clean_main_feed
+from simtally.plans.partner import resolve_countries
 from simtally.plans.period import ReportPeriod
 
 
@@ -102,3 +104,64 @@ def feed_history_reconciliation(feed: DataFrame, history: DataFrame, period: Rep
         F.count("_in_history").alias("history_sims"),
         F.count(F.when(F.col("_in_feed") & F.col("_in_history"), F.lit(1))).alias("both_sims"),
     )
+
+
+def clean_activations(histories: Mapping[str, DataFrame]) -> DataFrame:
+    """Each activation once: ``market, sim_no, activation_date, first_loaded_at, copies``.
+
+    An activation is a cleaned id and a time.  However often it was loaded,
+    it is one row; ``copies`` counts the loads.  Rows without an id or a time are left out.
+    """
+    parts = [h.select(F.lit(m).alias("market"), clean_id("sim_no").alias(KEY), "activation_date", "loaded_at") for m, h in histories.items()]
+    return (
+        reduce(DataFrame.unionByName, parts)
+        .where((F.col(KEY) != "") & F.col("activation_date").isNotNull())
+        .groupBy("market", KEY, "activation_date")
+        .agg(F.min("loaded_at").alias("first_loaded_at"), F.count(F.lit(1)).alias("copies"))
+    )
+
+
+def _country_months(market: str, master: DataFrame, history: DataFrame, main: bool) -> DataFrame:
+    """Activations per month and cleaned country; the main market's segment counts as zero."""
+    per_key = fact_counts(
+        history.where(F.col("activation_date").isNotNull())
+        .select(clean_id("sim_no").alias(KEY), month_start("activation_date").alias("month")),
+        [KEY, "month"],
+    )
+    if main:
+        rows = F.col("n") * F.coalesce("master_rows", F.lit(1))
+        counted = per_key.join(master_counts(clean_master(master)), KEY, "left").withColumn("n", F.when(outside_segment(), rows).otherwise(0))
+    else:
+        counted = resolve_countries(per_key, master)
+    return (
+        counted.groupBy("month", clean_category("country").alias("country")).agg(F.sum("n").alias("n"))
+        .select(F.lit(market).alias("market"), "month", "country", "n")
+    )
+
+
+def country_dashboard(markets: Mapping[str, tuple[DataFrame, DataFrame, bool]]) -> DataFrame:
+    """Activations by month and country against a year earlier, with subtotals per market and over all.
+
+    ``markets`` maps each market to its master, its history and whether it is
+    the main one.  Every month is counted twice, for itself and for the same
+    month a year later, so a group appears even if it is empty now, and each table is read once.
+    """
+    months = reduce(DataFrame.unionByName, [_country_months(m, *tables) for m, tables in markets.items()])
+    # One row per month and country: the latest month is that of all histories, the segment's included.
+    months = months.withColumn("latest", F.max("month").over(Window.partitionBy()))
+    sides = F.explode(F.array(
+        F.struct("month", F.col("n").alias("now"), F.lit(0).cast("bigint").alias("before")),
+        F.struct(F.add_months("month", 12).alias("month"), F.lit(0).cast("bigint").alias("now"), F.col("n").alias("before")),
+    ))
+    counted = months.where("n > 0").select("market", "country", "latest", sides.alias("side")).where(F.col("side.month") <= F.col("latest"))
+    keys = counted.select("market", F.col("side.month").alias("month"), "country", "side.now", "side.before")
+    levels = [[F.col("market"), F.col("month"), F.col("country")], [F.col("market"), F.col("month")], [F.col("month")]]
+    rolled = keys.groupingSets(levels, "market", "month", "country").agg(
+        F.grouping("market").alias("no_market"), F.grouping("country").alias("no_country"),
+        F.sum("now").alias("activations"), F.sum("before").alias("prior_year_activations"),
+    )
+    level = F.when(F.col("no_market") == 1, "all").when(F.col("no_country") == 1, "market").otherwise("country")
+    return rolled.withColumn("gap", gap("activations", "prior_year_activations")).select(
+        level.alias("level"), "market", "month", "country", "activations", "prior_year_activations", "gap",
+        pct_change("gap", "prior_year_activations").alias("pct_change"),
+    )

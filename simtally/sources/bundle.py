@@ -4,6 +4,7 @@ Layout under ``root``::
 
     <stamp>/runs/<run_id>/<table>/            typed Parquet table
     <stamp>/runs/<run_id>/export/<table>/     display text (CSV with header)
+    <stamp>/runs/<run_id>/TABLES              names and row counts of the run's tables
     <stamp>/CURRENT                           id of the committed run
 
 Every run writes into a new run folder; nothing is visible until the
@@ -21,8 +22,10 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 POINTER = "CURRENT"
+CATALOGUE = "TABLES"
 
 
 def _hadoop(spark: SparkSession):
@@ -139,19 +142,40 @@ def write_bundle(
     stamp: str,
     export: ExportBuilder | None = None,
     parallelism: int = 8,
+    partitions: Mapping[str, list[str]] | None = None,
 ) -> DataFrame:
     """Write every table (and its text export) into a new run folder, then commit the run.
 
+    Returns one row per table: ``table_name`` and ``row_count`` read back
+    from the committed files, and ``stamp``.
+    """
+    run_id, counts = write_run(spark, tables, root, stamp, export, parallelism, partitions)
+    write_text_file(spark, f"{root.rstrip('/')}/{stamp}/{POINTER}", run_id)
+    return spark.createDataFrame(
+        [(n, counts[n], stamp) for n in tables], "table_name string, row_count bigint, stamp string"
+    )
+
+
+def write_run(
+    spark: SparkSession,
+    tables: Mapping[str, DataFrame],
+    root: str,
+    stamp: str,
+    export: ExportBuilder | None = None,
+    parallelism: int = 8,
+    partitions: Mapping[str, list[str]] | None = None,
+) -> tuple[str, dict[str, int]]:
+    """Write a run that no reader sees until the pointer names it; returns its id and the rows of each table.
+
     Tables are written concurrently; each text export is then built from the
-    written table, so it is never recomputed and always matches it.  Returns
-    one row per table: ``table_name`` and ``row_count`` read back from the
-    committed files, and ``stamp``.
+    written table, so it is never recomputed and always matches it.
+    ``partitions`` names the columns by which a table's files are laid out.
     """
-    base = f"{root.rstrip('/')}/{stamp}"
     run_id = uuid.uuid4().hex
-    run_dir = f"{base}/runs/{run_id}"
+    run_dir = f"{root.rstrip('/')}/{stamp}/runs/{run_id}"
+    by = partitions or {}
     with _CaseSensitive(spark, any(_case_collision(df) for df in tables.values())):
-        _run_all([lambda n=n, df=df: df.write.mode("overwrite").parquet(f"{run_dir}/{n}")
+        _run_all([lambda n=n, df=df: df.write.mode("overwrite").partitionBy(*by.get(n, [])).parquet(f"{run_dir}/{n}")
                   for n, df in tables.items()], parallelism)
         if export is not None:
             jobs = []
@@ -160,10 +184,36 @@ def write_bundle(
                 jobs.append(lambda n=n, v=view, s=single, o=order: write_export(v, f"{run_dir}/export/{n}", s, o))
             _run_all(jobs, parallelism)
         counts = _count_rows(spark, run_dir, list(tables), parallelism)
-    write_text_file(spark, f"{base}/{POINTER}", run_id)
-    return spark.createDataFrame(
-        [(n, counts[n], stamp) for n in tables], "table_name string, row_count bigint, stamp string"
+    write_text_file(spark, f"{run_dir}/{CATALOGUE}", "\n".join(f"{n}\t{rows}" for n, rows in counts.items()))
+    return run_id, counts
+
+
+def _text_files(spark: SparkSession, pattern: str) -> DataFrame:
+    """Lines of the text files that match a pattern, with their ``path``; none if no file does."""
+    jvm, conf = _hadoop(spark)
+    hpath = jvm.org.apache.hadoop.fs.Path(pattern)
+    if not hpath.getFileSystem(conf).globStatus(hpath):
+        return spark.createDataFrame([], "value string, path string")
+    return spark.read.text(pattern).select("value", F.col("_metadata.file_path").alias("path"))
+
+
+def bundle_catalogue(spark: SparkSession, root: str) -> DataFrame:
+    """The tables of every committed bundle below ``root``: ``stamp, table_name, row_count``.
+
+    Only runs that a pointer names count, so replaced and unfinished runs
+    never appear.  Row counts come from each run's catalogue; no table is read.
+    """
+    root = root.rstrip("/")
+    current = _text_files(spark, f"{root}/*/{POINTER}").select(
+        F.regexp_extract("path", f"([^/]+)/{POINTER}$", 1).alias("stamp"), F.col("value").alias("run_id")
+    )
+    written = _text_files(spark, f"{root}/*/runs/*/{CATALOGUE}").select(
+        F.regexp_extract("path", f"([^/]+)/runs/[^/]+/{CATALOGUE}$", 1).alias("stamp"),
+        F.regexp_extract("path", f"([^/]+)/{CATALOGUE}$", 1).alias("run_id"),
+        F.split_part("value", F.lit("\t"), F.lit(1)).alias("table_name"),
+        F.split_part("value", F.lit("\t"), F.lit(2)).cast("bigint").alias("row_count"),
     )
+    return written.join(current, ["stamp", "run_id"]).select("stamp", "table_name", "row_count")
 
 
 def _count_rows(spark: SparkSession, run_dir: str, names: list[str], parallelism: int) -> dict[str, int]:

@@ -27,6 +27,7 @@ from simtally.streaming import table_stream
 from simtally.streaming.daily_counts import current_daily_counts, run_daily_counts
 from simtally.streaming.feed_ingest import read_sink, run_feed_ingest
 from simtally.streaming.mtd_counts import current_country_counts, run_mtd_country_counts
+from simtally.streaming.sim_state import current_sim_states, run_sim_state
 from simtally.sources.bundle import read_bundle, write_bundle
 from simtally.sources.parquet import MARKETS, market_tables, read_table
 
@@ -411,6 +412,14 @@ def activation_stream_daily_counts(spark: SparkSession, source_dir: str, output_
     return current_daily_counts(spark, f"{run}/output")
 
 
+def sim_state_stream(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
+    """Stream the three histories and return the current activation state of every SIM."""
+    run = output_root or new_run_folder(spark, "sim_state_stream")
+    streams = {m: table_stream(spark, source_dir, MARKETS[m].history) for m in MARKETS}
+    run_sim_state(streams, f"{run}/checkpoint", f"{run}/output").awaitTermination()
+    return current_sim_states(spark, f"{run}/output")
+
+
 def feed_stream_ingest(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
     """Stream the main feed into accepted and quarantine tables; returns the accepted rows."""
     run = output_root or new_run_folder(spark, "feed_stream_ingest")

@@ -55,5 +55,6 @@ ORACLE_SQL: dict[str, str] = {
     "feed_history_reconciliation": h.FEED_HISTORY_RECONCILIATION_SQL,
     "activation_stream_daily_counts": s.ACTIVATION_STREAM_DAILY_COUNTS_SQL,
     "feed_stream_ingest": s.FEED_STREAM_INGEST_SQL,
+    "sim_state_stream": s.SIM_STATE_STREAM_SQL,
     "mtd_country_counts_stream": s.MTD_COUNTRY_COUNTS_STREAM_SQL,
 }

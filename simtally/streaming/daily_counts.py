@@ -1,62 +1,38 @@
 """Per-market daily activation counts kept current as history rows arrive.
 
-A stateful streaming aggregation holds one running count per (market,
-activation day); there is no watermark, because a row loaded months late
-must still count on its own day, and the state stays small (markets x
-calendar days).  Every micro-batch writes the counts it changed, tagged with
-the batch id; the current table is the latest version of each count.
+Every batch adds its own counts per market and activation day, so no state
+is held between batches, and a row loaded months late still counts on its
+own day.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from simtally.sources.bundle import path_exists
+from simtally.streaming.merged_results import MergedResults
 
 
-def daily_counts_stream(histories: Mapping[str, DataFrame]) -> DataFrame:
-    """Running counts per (market, activation day) over streaming history frames."""
-    parts = [
-        h.where(F.col("activation_date").isNotNull())
-        .select(F.lit(m).alias("market"), F.to_date("activation_date").alias("activation_day"))
-        for m, h in histories.items()
-    ]
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    return rows.groupBy("market", "activation_day").agg(F.count(F.lit(1)).alias("activations"))
-
-
-def _write_versions(output: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        # Re-running a batch after a failure rewrites the same folder, so a
-        # batch is stored exactly once.
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").parquet(f"{output}/versions/batch_id={batch_id}"))
-    return write
+def _counts(output: str) -> MergedResults:
+    return MergedResults(output, "market string, activation_day date, activations bigint", ["market", "activation_day"], {"activations": "sum"})
 
 
 def run_daily_counts(histories: Mapping[str, DataFrame], checkpoint: str, output: str,
                      available_now: bool = True):
     """Start (or resume) the stream; with ``available_now`` it processes what has landed and stops."""
-    writer = (
-        daily_counts_stream(histories).writeStream
-        .outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_write_versions(output))
-    )
+    rows = reduce(DataFrame.unionByName, [
+        h.where(F.col("activation_date").isNotNull())
+        .select(F.lit(m).alias("market"), F.to_date("activation_date").alias("activation_day"), F.lit(1).cast("bigint").alias("activations"))
+        for m, h in histories.items()
+    ])
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_counts(output).add)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def current_daily_counts(spark: SparkSession, output: str) -> DataFrame:
-    """The latest count of every (market, activation day)."""
-    if not path_exists(spark, f"{output}/versions"):
-        return spark.createDataFrame([], "market string, activation_day date, activations bigint")
-    versions = spark.read.parquet(f"{output}/versions")
-    return versions.groupBy("market", "activation_day").agg(
-        F.max_by("activations", "batch_id").cast("bigint").alias("activations")
-    )
+    """The count of every (market, activation day) over all batches."""
+    return _counts(output).current(spark)

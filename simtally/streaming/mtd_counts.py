@@ -2,8 +2,8 @@
 
 Each micro-batch is counted per cleaned id first, joined to the per-id master
 counts (a fixed, persisted input) and turned into per-country increments,
-so a SIM with a huge number of rows costs one row in the join.  Increments
-are stored per batch id; the current count is their sum.
+so a SIM with a huge number of rows costs one row in the join.  The
+current count is the sum of the increments.
 """
 
 from __future__ import annotations
@@ -16,7 +16,11 @@ from simtally.functions import clean_id
 from simtally.operators.enrich import KEY, enrich_counts, fact_counts, master_counts
 from simtally.operators.select import day_window
 from simtally.plans.period import ReportPeriod
-from simtally.sources.bundle import path_exists
+from simtally.streaming.merged_results import MergedResults
+
+
+def _counts(output: str) -> MergedResults:
+    return MergedResults(output, "country string, current_count bigint", ["country"], {"current_count": "sum"})
 
 
 def _increments(counts_of_master: DataFrame, output: str):
@@ -27,8 +31,7 @@ def _increments(counts_of_master: DataFrame, output: str):
             .where(F.col("country").isNotNull())
             .groupBy("country").agg(F.sum("n").cast("bigint").alias("current_count"))
         )
-        # A retried batch rewrites its own folder, so increments land once.
-        delta.write.mode("overwrite").parquet(f"{output}/increments/batch_id={batch_id}")
+        _counts(output).add(delta, batch_id)
     return write
 
 
@@ -48,7 +51,4 @@ def run_mtd_country_counts(history_stream: DataFrame, master_clean: DataFrame, p
 
 def current_country_counts(spark: SparkSession, output: str) -> DataFrame:
     """Current month-to-date count per non-null master country."""
-    if not path_exists(spark, f"{output}/increments"):
-        return spark.createDataFrame([], "country string, current_count bigint")
-    inc = spark.read.parquet(f"{output}/increments")
-    return inc.groupBy("country").agg(F.sum("current_count").cast("bigint").alias("current_count"))
+    return _counts(output).current(spark)

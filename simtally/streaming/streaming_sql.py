@@ -20,3 +20,12 @@ SELECT m.country, count(*) AS current_count
 FROM h LEFT JOIN master m ON h.sim_no = m.sim_no
 WHERE NOT coalesce(m.in_segment, false) AND m.country IS NOT NULL
 GROUP BY m.country"""
+
+_ROWS = "\nUNION ALL\n".join(
+    f"SELECT '{m}' AS market, {clean_id_sql('sim_no')} AS sim_no, activation_date, loaded_at FROM {m}_activations"
+    for m in ("eu", "usa", "tha")
+)
+
+SIM_STATE_STREAM_SQL = f"""SELECT market, sim_no, min(activation_date) AS first_activation, max(activation_date) AS last_activation,
+       max(loaded_at) AS last_loaded_at, count(*) AS history_rows
+FROM ({_ROWS}) WHERE sim_no <> '' AND activation_date IS NOT NULL GROUP BY market, sim_no"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
+import pytest
 
 from simtally.operators.enrich import clean_master
 from simtally.plans.period import ReportPeriod
@@ -13,7 +13,10 @@ from simtally import jobs
 from simtally.streaming import file_stream
 from simtally.streaming.daily_counts import current_daily_counts, run_daily_counts
 from simtally.streaming.feed_ingest import read_sink, run_feed_ingest
+from simtally.streaming import merged_results
+from simtally.streaming.merged_results import MergedResults
 from simtally.streaming.mtd_counts import current_country_counts, run_mtd_country_counts
+from simtally.streaming.sim_state import current_sim_states, run_sim_state
 
 T = dt.datetime
 HIST = "sim_no string, activation_date timestamp_ntz, loaded_at timestamp_ntz"
@@ -44,6 +47,62 @@ def test_daily_counts_late_rows_and_restart(spark, scratch):
     assert final == {("eu", dt.date(2026, 11, 1)): 2, ("eu", dt.date(2026, 11, 2)): 2}
 
 
+def test_sim_states_do_not_depend_on_batches(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    loads = [
+        [("01", T(2026, 11, 5), T(2026, 11, 6)), (None, T(2026, 11, 5), T(2026, 11, 6))],
+        [("1", T(2026, 11, 7), T(2026, 11, 8)), ("1", T(2026, 11, 7), T(2026, 11, 8)), ("2", None, T(2026, 11, 8))],
+        [("'1'", T(2026, 11, 1), T(2026, 12, 1))],
+    ]
+    for i, rows in enumerate(loads):
+        _land(spark, landing, f"load{i}", rows, HIST)
+        run_sim_state({"eu": file_stream(spark, landing + "/*")}, f"{scratch}/ckpt", f"{scratch}/out").awaitTermination()
+    got = current_sim_states(spark, f"{scratch}/out").collect()
+    assert [tuple(r) for r in got] == [("eu", "1", T(2026, 11, 1), T(2026, 11, 7), T(2026, 12, 1), 4)]
+
+
+def test_merged_results_survive_stops(spark, scratch, monkeypatch):
+    results = MergedResults(scratch, "k string, n bigint, t bigint", ["k"], {"n": "sum", "t": "max"}, merge_after=3)
+    assert results.current(spark).count() == 0
+
+    def batch(i):
+        return spark.createDataFrame([("a", 1, i), ("a", 1, 0), (f"b{i}", 1, i)], "k string, n bigint, t bigint")
+
+    def current():
+        return {r.k: (r.n, r.t) for r in results.current(spark).collect()}
+
+    writes = []
+    write = merged_results.write_text_file
+
+    def stop_before(n):
+        def stopping(*args):
+            writes.append(1)
+            if len(writes) == n:
+                raise KeyboardInterrupt
+            write(*args)
+        monkeypatch.setattr(merged_results, "write_text_file", stopping)
+
+    # The first stop comes before a batch counts, the second after merging and before the merged table counts.
+    for i in range(5):
+        writes.clear()
+        before = current()
+        stop_before(1)
+        with pytest.raises(KeyboardInterrupt):
+            results.add(batch(i), i)
+        assert current() == before
+        writes.clear()
+        stop_before(2)
+        try:
+            results.add(batch(i), i)
+        except KeyboardInterrupt:
+            pass
+        assert current()["a"] == (2 * (i + 1), i)
+        monkeypatch.setattr(merged_results, "write_text_file", write)
+        results.add(batch(i), i)
+        assert current() == {"a": (2 * (i + 1), i)} | {f"b{j}": (1, j) for j in range(i + 1)}
+        assert len(results._pointer(spark)["tables"]) < 3
+
+
 def test_feed_ingest_exactly_once(spark, scratch):
     landing = os.path.join(scratch, "feed")
     schema = "ICCID string, GA_DATE string"

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from simtally.functions import month_start
+from simtally.functions import clean_category, month_start
 from simtally.operators.enrich import KEY, clean_master, country_dimension
 from simtally.operators.matrix import USA_MATRIX_COUNTRIES
 from simtally.operators.select import DATE_CANDIDATES, ID_CANDIDATES, resolve_column
@@ -19,16 +19,19 @@ from simtally.plans import history as hist
 from simtally.plans import main_market as mm
 from simtally.plans import partner as pt
 from simtally.plans import quality as qa
+from simtally.plans.country_workbooks import export_workbooks
 from simtally.plans.period import ReportPeriod, period_frame, report_anchor
 from simtally.plans.report import activation_report as _activation_report
 from simtally.plans.report import export_view, main_market_tables, partner_market_tables, write_report
-from simtally.session import new_run_folder, shared_folder
+from simtally.plans.sims import stock_by_country, stock_tables, suggest_ids
+from simtally.session import new_run_folder, reliable_checkpoint, shared_folder, shuffle_partitions
 from simtally.streaming import table_stream
 from simtally.streaming.daily_counts import current_daily_counts, run_daily_counts
 from simtally.streaming.feed_ingest import read_sink, run_feed_ingest
 from simtally.streaming.mtd_counts import current_country_counts, run_mtd_country_counts
 from simtally.streaming.sim_state import current_sim_states, run_sim_state
-from simtally.sources.bundle import read_bundle, write_bundle
+from simtally.sources.bundle import POINTER, read_bundle, write_bundle, write_text_file
+from simtally.sources.sim_store import open_store, write_store
 from simtally.sources.parquet import MARKETS, market_tables, read_table
 
 PARTNERS = ("usa", "tha")
@@ -292,6 +295,17 @@ def country_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
     return hist.country_dashboard(markets)
 
 
+def sim_stock_report(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
+    """SIMs per market and country, and how many were ever activated, from tables stored by SIM id."""
+    root = _out(spark, output_root, "sim_stock")
+    tables = {}
+    for market, spec in MARKETS.items():
+        tables |= stock_tables(market, *market_tables(spark, source_dir, market)[1:], spec.main)
+    write_store(spark, tables, root, shuffle_partitions(spark))
+    store = open_store(spark, root)
+    return _union([stock_by_country(m, store[f"{m}_master"], store[f"{m}_history"], spec.main) for m, spec in MARKETS.items()])
+
+
 # ---- data quality --------------------------------------------------------
 
 def feed_validation_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -363,6 +377,15 @@ def test_sim_share(spark: SparkSession, source_dir: str) -> DataFrame:
     return qa.busiest_sim_share(read_table(spark, source_dir, "eu_activations"))
 
 
+def unmatched_sim_suggestions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Master ids one typing error away from feed ids that no master knows."""
+    parts = []
+    for market, spec in MARKETS.items():
+        feed, master, _ = market_tables(spark, source_dir, market)
+        parts.append(suggest_ids(market, pt.clean_partner_feed(feed), master, fallback=not spec.main))
+    return _union(parts)
+
+
 # ---- reports -------------------------------------------------------------
 
 def activation_report(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
@@ -401,6 +424,20 @@ def tha_market_report(spark: SparkSession, source_dir: str, output_root: str | N
     return _partner_report(spark, source_dir, "tha", output_root)
 
 
+def country_workbook_export(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
+    """The month-to-date activations as one workbook per market and country; a later export replaces all of them."""
+    feed, master, _ = market_tables(spark, source_dir, "eu")
+    counts = {"eu": mm.detail_counts(*mm.feed_only(mm.clean_main_feed(feed), clean_master(master), null_ids_kept=True))}
+    counts |= {m: _counts(spark, source_dir, m) for m in PARTNERS}
+    rows = _union([df.withColumn("country", clean_category("country")).withColumn("market", F.lit(m)) for m, df in counts.items()])
+    root = _out(spark, output_root, "country_workbooks")
+    folder = new_run_folder(spark, "runs", root)
+    listing = reliable_checkpoint(export_workbooks(spark, rows, folder))
+    # Readers find the current export by this name alone.
+    write_text_file(spark, f"{root}/{POINTER}", folder)
+    return listing
+
+
 # ---- streaming -----------------------------------------------------------
 # A folder given as output_root keeps the stream's progress: a later call takes only what is new.
 

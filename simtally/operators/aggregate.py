@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from simtally.functions import gap, pct_change
+from simtally.session import shuffle_partitions
 
 
 def count_by(df: DataFrame, key: str | Column, name: str = "count", weight: str | None = None,
@@ -85,11 +86,6 @@ def daily_table(aligned: DataFrame, key: str = "day") -> DataFrame:
 EXPAND_CHUNK_ROWS = 100_000
 
 
-def _shuffle_partitions(df: DataFrame) -> int:
-    value = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
-    return int(value) if str(value).isdigit() else 200
-
-
 def expand_counts(counts: DataFrame, weight: str = "n", chunk_rows: int = EXPAND_CHUNK_ROWS) -> DataFrame:
     """One row per unit of ``weight``: the rows that ``counts`` counted, without ``weight``.
 
@@ -107,6 +103,6 @@ def expand_counts(counts: DataFrame, weight: str = "n", chunk_rows: int = EXPAND
     )
     # An explicit partition count: adaptive execution would otherwise merge
     # the few small chunk rows into one task before they are expanded.
-    spread = chunks.repartition(_shuffle_partitions(counts), *[F.col(c) for c in cols], F.col("_chunk"))
+    spread = chunks.repartition(shuffle_partitions(counts.sparkSession), *[F.col(c) for c in cols], F.col("_chunk"))
     size = F.least(F.lit(chunk_rows).cast("bigint"), F.col("_w") - F.col("_chunk") * F.lit(chunk_rows))
     return spread.select(*cols, F.explode(F.sequence(F.lit(1).cast("bigint"), size)).alias("_i")).drop("_i")

@@ -9,6 +9,7 @@ from simtally.plans import history_sql as h
 from simtally.plans import main_market_sql as m
 from simtally.plans import partner_sql as p
 from simtally.plans import quality_sql as q
+from simtally.plans import sims_sql
 from simtally.streaming import streaming_sql as s
 
 ORACLE_SQL: dict[str, str] = {
@@ -52,6 +53,8 @@ ORACLE_SQL: dict[str, str] = {
     "approx_distinct_sims_by_country_month": h.APPROX_DISTINCT_SIMS_BY_COUNTRY_MONTH_SQL,
     "activation_history_store": h.ACTIVATION_HISTORY_STORE_SQL,
     "country_dashboard": h.COUNTRY_DASHBOARD_SQL,
+    "sim_stock_report": sims_sql.SIM_STOCK_REPORT_SQL,
+    "unmatched_sim_suggestions": sims_sql.UNMATCHED_SIM_SUGGESTIONS_SQL,
     "feed_history_reconciliation": h.FEED_HISTORY_RECONCILIATION_SQL,
     "activation_stream_daily_counts": s.ACTIVATION_STREAM_DAILY_COUNTS_SQL,
     "feed_stream_ingest": s.FEED_STREAM_INGEST_SQL,

@@ -105,6 +105,11 @@ def _current_rows(counts: DataFrame) -> DataFrame:
     return counts.where(F.col("_current")).select(KEY, F.col("day").alias("ga_date"), "n")
 
 
+def detail_counts(counts: DataFrame, counts_of_master: DataFrame, segment: str = "outside") -> DataFrame:
+    """The rows of a detail table counted per (sim_no, ga_date, country), as ``n``, without creating them."""
+    return enrich_counts(_current_rows(counts), counts_of_master, segment).select(KEY, "ga_date", "country", "n")
+
+
 def _detail(counts: DataFrame, counts_of_master: DataFrame, segment: str) -> DataFrame:
     """Feed rows x matching master rows of one segment side, as (sim_no, ga_date, country).
 
@@ -113,8 +118,7 @@ def _detail(counts: DataFrame, counts_of_master: DataFrame, segment: str) -> Dat
     bounded chunks, so an id repeated many times on either side is neither
     shuffled row by row nor expanded by a single task.
     """
-    enriched = enrich_counts(_current_rows(counts), counts_of_master, segment)
-    return expand_counts(enriched.select(KEY, "ga_date", "country", "n"))
+    return expand_counts(detail_counts(counts, counts_of_master, segment))
 
 
 def main_detail(counts: DataFrame, counts_of_master: DataFrame) -> DataFrame:

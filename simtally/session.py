@@ -54,6 +54,12 @@ def shared_folder(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle deals rows out to."""
+    value = str(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return int(value) if value.isdigit() else 200
+
+
 def new_run_folder(spark: SparkSession, job: str, root: str | None = None) -> str:
     """A fresh, unique folder for one run of ``job`` under ``root`` (default: the shared folder)."""
     base = (root or shared_folder(spark)).rstrip("/")

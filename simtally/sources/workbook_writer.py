@@ -16,11 +16,12 @@ import sys
 import zlib
 from collections.abc import Iterator, Mapping, Sequence
 from itertools import groupby
+from urllib.parse import unquote
 from xml.sax.saxutils import escape, quoteattr
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Rows of a sheet below its header.
@@ -211,3 +212,20 @@ def write_workbooks(rows: DataFrame, headers: Mapping[str, Sequence[str]], folde
     )
     ordered = pieces.select("book", F.col("value").cast("string").alias("value"), "line").sortWithinPartitions("book", "line")
     ordered.select("book", "value").write.partitionBy("book").option("lineSep", "\n").text(folder)
+
+
+def name_workbooks(spark: SparkSession, written: str, folder: str) -> list[str]:
+    """Give the files that :func:`write_workbooks` made their names, ``<folder>/<book>.xlsx``; returns the books."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path
+    files = path(written).getFileSystem(conf)
+    books = []
+    for status in files.globStatus(path(f"{written}/book=*/part-*")) or []:
+        source = status.getPath()
+        book = unquote(source.getParent().getName().removeprefix("book="))
+        target = path(f"{folder}/{book}.xlsx")
+        files.mkdirs(target.getParent())
+        if not files.rename(source, target):
+            raise OSError(f"{source} can't be renamed to {target}")
+        books.append(book)
+    return books

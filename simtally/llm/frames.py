@@ -37,3 +37,8 @@ def lower_ascii(text: Column) -> Column:
 def id_remainder(doc_id: Column, modulus: int) -> Column:
     """crc32 of the id's text modulo ``modulus``: the fold of a document."""
     return F.crc32(doc_id.cast("string").cast("binary")) % modulus
+
+
+def hash_share(name: str, doc_id: Column) -> Column:
+    """A number from 0 to 1 for each id, evenly spread and different for each ``name``, to draw samples by."""
+    return F.xxhash64(F.lit(name), doc_id) / F.lit(2.0**64) + F.lit(0.5)

@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from simtally.llm.frames import read_table, stored
+from simtally.llm.frames import hash_share, read_table, stored
 from simtally.llm.linear import fit_hashed, row_means, sigmoid
 from simtally.llm.textbytes import IS_BREAK, TO_LOWER, Hasher, Slice, map_slices, word_spans
 
@@ -129,9 +129,10 @@ def train_quality_model(docs: DataFrame, training_documents: int = TRAINING_DOCU
             cuts = np.searchsorted(owner[order], np.arange(1, len(votes)))
             yield {"good": [posterior[tuple(v)] for v in votes.tolist()], "features": np.split(features[order], cuts)}
 
-    share = min(1.0, training_documents / counts.sum())
-    chosen = F.pmod(F.xxhash64(F.lit("quality"), "doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)
+    chosen = hash_share("quality", F.col("doc_id")) <= training_documents / counts.sum()
     sample = map_slices(docs.where(chosen), describe, "good double, features array<int>").toArrow()
+    if not len(sample):
+        raise ValueError(f"none of {counts.sum():.0f} documents was chosen for training; ask for more than {training_documents}")
     lengths = sample["features"].combine_chunks().value_lengths().to_numpy()
     features = sample["features"].combine_chunks().flatten().to_numpy()
     return fit_hashed(features, np.repeat(np.arange(len(lengths)), lengths), sample["good"].to_numpy(), FEATURES)

@@ -14,10 +14,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from simtally.llm.frames import id_remainder, read_table
+from simtally.llm.frames import hash_share, id_remainder, read_table
 from simtally.llm.linear import fit_dense, sigmoid
 from simtally.llm.textbytes import TO_LOWER, Hasher, Slice, map_slices, slices, word_spans
 
@@ -179,19 +180,22 @@ def fit_toxicity(texts: Iterator[Slice], rounds: int = 60) -> ToxicityModel:
     return model
 
 
-def train_toxicity_model(labelled: DataFrame, training_documents: int = TRAINING_DOCUMENTS) -> ToxicityModel | None:
-    """Fit the model to ``doc_id, text, toxic``; None unless both kinds occur.
+def train_toxicity_model(docs: DataFrame, labels: DataFrame, training_documents: int = TRAINING_DOCUMENTS) -> ToxicityModel | None:
+    """Fit the model to ``docs`` with the ``toxic`` column of ``labels``; None unless both kinds occur.
 
     The fit uses about ``training_documents`` of either kind, chosen by a
-    hash of their id, so its size does not depend on the table's.
+    hash of their id, so its size does not depend on the table's.  They are
+    chosen among the labels alone: no other text is moved.
     """
-    labelled = labelled.where("toxic is not null").select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
-    counts = {r.toxic: r["count"] for r in labelled.groupBy("toxic").count().collect()}
+    known = labels.where("toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    counts = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
     if not (counts.get(0) and counts.get(1)):
         return None
-    place = F.pmod(F.xxhash64(F.lit("toxicity"), "doc_id"), F.lit(1_000_000))
-    least = F.when(F.col("toxic") == 1, int(1e6 * training_documents / counts[1]) + 1).otherwise(int(1e6 * training_documents / counts[0]) + 1)
-    sample = labelled.where(place < least).orderBy("doc_id").toArrow()
+    share = F.when(F.col("toxic") == 1, training_documents / counts[1]).otherwise(training_documents / counts[0])
+    chosen = known.where(hash_share("toxicity", F.col("doc_id")) <= share)
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy("doc_id").toArrow()
+    if len(pc.unique(sample["toxic"])) < 2:
+        return None
     return fit_toxicity(slices(sample.to_batches(), TRAINING_SLICE))
 
 
@@ -228,16 +232,15 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
     return map_slices(docs.select("doc_id", "text"), score, schema, limit=1 << 19)
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Training rows: the labelled documents outside the held-out fifth."""
-    known = labels.where(id_remainder(F.col("doc_id"), 5) != 0).select("doc_id", "toxic")
-    return docs.select("doc_id", "text").join(known, "doc_id")
+def training_labels(labels: DataFrame) -> DataFrame:
+    """The labels outside the held-out fifth."""
+    return labels.where(id_remainder(F.col("doc_id"), 5) != 0)
 
 
 def toxicity_scores_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """Toxicity of every document; a fifth of the labels is held out of training."""
     docs = read_table(spark, source_dir, "documents")
-    model = train_toxicity_model(labelled_documents(docs, read_table(spark, source_dir, "labels")))
+    model = train_toxicity_model(docs, training_labels(read_table(spark, source_dir, "labels")))
     return score_toxicity(docs, model).select(
         "doc_id", (id_remainder(F.col("doc_id"), 5) == 0).alias("held_out"), "score", "predicted", "spans"
     )

@@ -1,8 +1,10 @@
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from simtally.llm.frames import hash_share
 from simtally.llm.quality import estimate_posteriors, score_quality
 
 
@@ -33,3 +35,17 @@ def test_scores_documents_without_labels(documents):
     assert sum(got[i].keep == bool(i % 4) for i, _ in rows) / len(rows) > 0.97
     assert got[1003].keep and all(0 <= r.score <= 1 for r in got.values())
     assert score_quality(docs.limit(0)).count() == 0
+
+
+def test_a_tiny_share_still_gives_a_sample(spark):
+    """A table of four billion rows asks for a share below one millionth."""
+    share = hash_share("quality", F.col("id"))
+    rows = spark.range(40_000_000)
+    assert 2 <= rows.where(share <= 5e-7).count() <= 50
+    low, high = rows.agg(F.min(share), F.max(share)).first()
+    assert 0 <= low < 1e-6 and 1 - 1e-6 < high <= 1
+
+
+def test_an_empty_sample_is_refused(documents):
+    with pytest.raises(ValueError, match="none of 3 documents"):
+        score_quality(documents([(1, "a"), (2, "b"), (3, "c")]), training_documents=0).count()

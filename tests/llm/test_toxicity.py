@@ -43,7 +43,7 @@ def test_held_out_documents_and_spans(documents, spark):
 
     rows = [(i, text(i % 5 == 0), int(i % 5 == 0)) for i in range(500)]
     labelled = spark.createDataFrame(rows + [(999, None, 0), (998, "x", None)], "doc_id long, text string, toxic int")
-    model = train_toxicity_model(labelled.where("doc_id < 300 or doc_id > 900"))
+    model = train_toxicity_model(labelled, labelled.where("doc_id < 300 or doc_id > 900"))
     got = {r.doc_id: r for r in score_toxicity(labelled.withColumn("score", F.lit("clash")), model).collect()}
     assert len(got) == 502
     assert sum(got[i].predicted == toxic for i, _, toxic in rows[300:]) >= 0.98 * 200
@@ -54,6 +54,18 @@ def test_held_out_documents_and_spans(documents, spark):
 
 def test_without_both_kinds_there_is_no_model(documents, spark):
     labelled = spark.createDataFrame([(1, "a", 0)], "doc_id long, text string, toxic int")
-    assert train_toxicity_model(labelled) is None
+    assert train_toxicity_model(labelled, labelled) is None
+    elsewhere = spark.createDataFrame([(1, 0), (7, 1)], "doc_id long, toxic int")
+    assert train_toxicity_model(labelled, elsewhere) is None
     assert score_toxicity(documents([(1, "a")]), None).collect()[0].score == 0
     assert score_toxicity(documents([]), None).count() == 0
+
+
+def test_the_sample_keeps_its_size(spark, monkeypatch):
+    """Of many labels about as many documents of either kind are chosen, each time the same."""
+    sizes = []
+    monkeypatch.setattr("simtally.llm.toxicity.fit_toxicity", lambda parts: sizes.append(sum(len(p.starts) for p in parts)))
+    docs = spark.range(200_000).select(F.col("id").alias("doc_id"), F.lit("x").alias("text"), (F.col("id") % 50 == 0).cast("int").alias("toxic"))
+    for _ in range(2):
+        train_toxicity_model(docs, docs, training_documents=500)
+    assert 900 < sizes[0] == sizes[1] < 1100

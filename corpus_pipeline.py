@@ -3,6 +3,13 @@
 Each stage takes ``(spark, docs, source_dir)`` and returns the documents that
 go on.  ``run`` writes every stage's result below the shared folder and reads
 it back, so a lost executor costs at most one stage's work.
+
+- Null and empty texts are documents like any other: the first of them stays.
+- Rows that share a ``doc_id`` share their fate, and each stays one row.
+- Very long texts pass through every stage whole.
+- Other columns go along unchanged, whatever their names; only the last stage
+  replaces a column named ``copies``.
+- An empty table gives an empty corpus.
 """
 
 from __future__ import annotations
@@ -15,12 +22,12 @@ from simtally.llm.exact_dedup import mark_exact_copies
 from simtally.llm.frames import read_table, stored
 from simtally.llm.jaccard_join import group_similar
 from simtally.llm.mixing import mix_sources
-from simtally.llm.toxicity import labelled_documents, score_toxicity, train_toxicity_model
+from simtally.llm.toxicity import score_toxicity, train_toxicity_model, training_labels
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that the toxicity model does not reject."""
-    model = train_toxicity_model(labelled_documents(docs, read_table(spark, source_dir, "labels")))
+    model = train_toxicity_model(docs, training_labels(read_table(spark, source_dir, "labels")))
     rejected = score_toxicity(docs, model).where("predicted = 1").select("doc_id")
     return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
 
@@ -45,8 +52,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """The documents of the mix; ``copies`` says how often each one is to be read."""
-    copies = mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    return docs.join(copies, "doc_id").select(*docs.columns, "copies")
+    columns = [c for c in docs.columns if c.lower() != "copies"]
+    mixed = mix_sources(docs).where("copies > 0").groupBy("doc_id", "source").agg(F.max("copies").alias("copies"))
+    same = docs["doc_id"].eqNullSafe(mixed["doc_id"]) & docs["source"].eqNullSafe(mixed["source"])
+    return docs.join(mixed, same).select(*[docs[c] for c in columns], mixed["copies"])
 
 
 STAGES = [

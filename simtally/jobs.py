@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from simtally.functions import clean_category, month_start
 from simtally.operators.enrich import KEY, clean_master, country_dimension
-from simtally.operators.matrix import USA_MATRIX_COUNTRIES
+from simtally.operators.matrix import USA_MATRIX_COUNTRIES, tell_apart
 from simtally.operators.select import DATE_CANDIDATES, ID_CANDIDATES, resolve_column
 from simtally.plans import history as hist
 from simtally.plans import main_market as mm
@@ -207,8 +207,14 @@ def usa_country_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def tha_country_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
-    """THA date-by-country matrix over every observed country."""
-    return pt.dynamic_matrix(_counts(spark, source_dir, "tha"))
+    """THA date-by-country matrix over every observed country.
+
+    Countries that differ only in case stay separate columns.  Later ones get a
+    number, as in ``MYANMAR, Myanmar_2``, because tables can't be stored without.
+    """
+    matrix = pt.dynamic_matrix(_counts(spark, source_dir, "tha"))
+    day, *countries, total, is_total = matrix.columns
+    return matrix.toDF(day, *tell_apart(countries, [day, total, is_total]), total, is_total)
 
 
 def tha_matrix_columns(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -73,6 +73,19 @@ def pivot_matrix(long_counts: DataFrame, columns: Sequence[str], row: str = "ga_
     return table.toDF(row, *columns, "grand_total", "is_total")
 
 
+def tell_apart(names: Sequence[str], taken: Sequence[str]) -> list[str]:
+    """``names`` with a number behind each that equals an earlier or a ``taken`` one when case is ignored."""
+    used, given = {n.lower() for n in taken}, {n.lower() for n in names}
+    out = []
+    for name in names:
+        new, number = name, 2
+        while new.lower() in used or (number > 2 and new.lower() in given):
+            new, number = f"{name}_{number}", number + 1
+        used.add(new.lower())
+        out.append(new)
+    return out
+
+
 def observed_values(df: DataFrame, column: str) -> list[str]:
     """Distinct values of a small categorical column, sorted (collected: one value per category)."""
     return [r[0] for r in df.select(column).where(F.col(column).isNotNull()).distinct().orderBy(column).collect()]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 from collections import defaultdict
@@ -45,6 +46,22 @@ def test_tha_matrix_is_the_pivot_of_its_cells(spark, data_root, folder):
     assert got == expected_matrix(cells, columns)
 
 
+def test_tha_matrix_with_names_that_differ_in_case_can_be_stored(spark, tmp_path):
+    tables = {
+        "tha_feed": ([("1",), ("2",), ("3",), ("4",)], "sim_no string"),
+        "tha_sim_master": ([(1, "1", "MYANMAR"), (2, "2", "Myanmar"), (3, "3", "Grand_Total"), (4, "4", "myanmar_2")],
+                           "seq long, sim_no string, country string"),
+        "tha_activations": ([(str(i), dt.datetime(2026, 3, 1), dt.datetime(2026, 3, 2)) for i in (1, 2, 2, 3, 4)],
+                            "sim_no string, activation_date timestamp_ntz, loaded_at timestamp_ntz"),
+    }
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    jobs.tha_country_matrix(spark, str(tmp_path)).write.parquet(f"{tmp_path}/matrix")
+    stored = spark.read.parquet(f"{tmp_path}/matrix")
+    assert stored.columns == ["ga_date", "Grand_Total_2", "MYANMAR", "Myanmar_3", "myanmar_2", "grand_total", "is_total"]
+    assert set(map(tuple, stored.collect())) == {(dt.date(2026, 3, 1), 1, 1, 2, 1, 5, False), (None, 1, 1, 2, 1, 5, True)}
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_usa_matrix_over_fixed_list(spark, data_root, folder):
     source = os.path.join(data_root, folder)

@@ -43,14 +43,6 @@ def stock_by_country(market: str, master: DataFrame, days: DataFrame, main: bool
     ).select(F.lit(market).alias("market"), "country", "sims", "activated_sims", "last_activation")
 
 
-def _shorter_by_one(key: str) -> F.Column:
-    """Every way to leave out one character, as ``(place, rest)``."""
-    places = F.sequence(F.lit(1), F.length(key))
-    return F.transform(places, lambda i: F.struct(
-        i.alias("place"), F.concat(F.substring(F.col(key), F.lit(1), i - 1), F.substring(F.col(key), i + 1, F.length(key))).alias("rest"),
-    ))
-
-
 def suggest_ids(market: str, feed_ids: DataFrame, master: DataFrame, fallback: bool) -> DataFrame:
     """Master ids one typing error away from the feed ids that no master knows.
 
@@ -67,14 +59,22 @@ def suggest_ids(market: str, feed_ids: DataFrame, master: DataFrame, fallback: b
     longest = known.agg(F.max(F.length("master_sim"))).first()[0] or 0
     unknown = unknown.where(F.length(KEY) <= longest + 1).select(F.col(KEY).alias("feed_sim"), "feed_rows")
 
-    def keyed(ids: DataFrame, key: str, whole: str, lacking: str) -> DataFrame:
-        """Keys of an id: itself, to be met by ids that lack one character, and itself with one character left out."""
-        variants = F.transform(_shorter_by_one(key), lambda v: F.array(
-            F.struct(F.lit("replace").alias("edit"), v["place"].alias("place"), v["rest"].alias("text")),
-            F.struct(F.lit(lacking).alias("edit"), F.lit(0).alias("place"), v["rest"].alias("text")),
-        ))
-        itself = F.array(F.struct(F.lit(whole).alias("edit"), F.lit(0).alias("place"), F.col(key).alias("text")))
-        return ids.select("*", F.inline(F.array_distinct(F.concat(F.flatten(variants), itself))))
-
-    pairs = keyed(unknown, "feed_sim", "insert", "delete").join(keyed(known, "master_sim", "delete", "insert"), ["edit", "place", "text"])
-    return pairs.select(F.lit(market).alias("market"), "feed_sim", "master_sim", "edit", "feed_rows").distinct()
+    def keyed(ids: DataFrame, key: str, itself: int, lacking: int) -> DataFrame:
+        """Hashed keys of an id: itself, to be met by ids that lack one character, and itself with one character left out.
+
+        A row each from the start: lists of keys would cost time with the square of an id's length.
+        """
+        left_out, text = F.col("left_out"), F.col("text")
+        rest = F.concat(F.substring(F.col(key), F.lit(1), left_out - 1), F.substring(F.col(key), left_out + 1, F.length(key)))
+        keys = F.when(left_out == 0, F.array(F.xxhash64(F.lit(itself), text))).otherwise(
+            F.array(F.xxhash64(left_out, text), F.xxhash64(F.lit(lacking), text))
+        )
+        places = ids.select("*", F.explode(F.sequence(F.lit(0), F.length(key))).alias("left_out"))
+        return places.select("*", rest.alias("text")).select(*ids.columns, F.explode(keys).alias("key"))
+
+    longer = F.length("master_sim") - F.length("feed_sim")
+    edit = F.when(longer > 0, "insert").when(longer < 0, "delete").otherwise("replace")
+    pairs = keyed(unknown, "feed_sim", -1, -2).join(keyed(known, "master_sim", -2, -1), "key")
+    # Ids whose keys are equal by chance are more than one edit apart.
+    pairs = pairs.where(F.levenshtein("feed_sim", "master_sim") == 1)
+    return pairs.select(F.lit(market).alias("market"), "feed_sim", "master_sim", edit.alias("edit"), "feed_rows").distinct()

@@ -59,3 +59,10 @@ def test_suggestions(spark):
     assert {tuple(r) for r in suggest_ids("eu", feed, master, fallback=False).collect()} == expected
     known_without_check_digit = {"12345x", "5551", "8888"}
     assert {tuple(r) for r in suggest_ids("eu", feed, master, fallback=True).collect()} == {r for r in expected if r[1] not in known_without_check_digit}
+
+
+def test_keys_of_ids_are_never_gathered_in_lists(spark):
+    """Telling the keys in a list apart takes time with the square of an id's length."""
+    ids = spark.createDataFrame([("1234",)], "sim_no string")
+    plan = suggest_ids("eu", ids, ids, fallback=False)._jdf.queryExecution().optimizedPlan().toString()
+    assert "array_distinct" not in plan and "transform(" not in plan

@@ -46,7 +46,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> D
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents in which no benchmark item occurs."""
-    leaks = find_leaks(docs, read_table(spark, source_dir, "benchmark")).select("doc_id").distinct()
+    # Written first, so that Spark sees how few they are and leaves the documents where they lie.
+    leaks = stored(find_leaks(docs, read_table(spark, source_dir, "benchmark")).select("doc_id").distinct(), "corpus/leaks")
     return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
 
 

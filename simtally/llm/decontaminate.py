@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from simtally.llm.frames import lower_ascii, read_table, stored
+from simtally.llm.frames import likely_among, lower_ascii, read_table, stored
 
 SHINGLE_WORDS = 5
 LEAST_SIMILARITY = 0.8
@@ -65,7 +65,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_similarity: float =
         "item_id", "item_size", F.size("item_shingles").alias("weight"), F.posexplode("item_shingles").alias("place", "shingle")
     )
     texts = docs.select("doc_id", words(F.col("text")).alias("words"))
-    starts = (
+    starts = stored(
         texts.select("doc_id", F.posexplode(shingles("words")).alias("at", "shingle"))
         .join(anchors, "shingle")
         .groupBy("doc_id", "item_id", "item_size", "weight")
@@ -76,10 +76,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_similarity: float =
         # The joint weight is at least the item's own, so a window can't be similar enough with fewer shingles.
         .where(F.size("places") >= least_similarity * F.col("weight") - 1e-6)
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("item_id", "item_size", "first_words")).alias("found"))
+        .agg(F.collect_list(F.struct("item_id", "item_size", "first_words")).alias("found")),
+        "decontaminate",
     )
     compared = (
-        docs.select("doc_id", "text")
+        likely_among(docs.select("doc_id", "text"), starts)
         .join(starts, "doc_id")
         .select("doc_id", words(F.col("text")).alias("words"), "found")
         .select("doc_id", "words", F.inline("found"))

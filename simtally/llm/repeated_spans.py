@@ -11,8 +11,9 @@ anchors at the same place, so windows are only compared under their anchor.
 3. Elsewhere the windows of an anchor are put in suffix order.  The previous
    and next smaller position in that order give each window's longest previous
    factor; where the first copy goes too, its neighbours in the order suffice.
-4. An anchor with very many different stretches is no task of its own: its
-   windows are hashed, dealt out over the cluster and sorted by hash.
+4. An anchor with very many different stretches is no task of its own: it is
+   made longer, which deals its windows out in ranges, and steps 2 and 3 follow
+   for the longer anchors.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ LENGTH = 200
 ANCHOR = 48
 # Different stretches of one anchor that a single task puts in suffix order.
 CROWD = 250
+# How often a crowded anchor's windows are parted before they are compared again.
+HALVINGS = 2
 
 
 def find_anchors(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR) -> DataFrame:
@@ -89,7 +92,7 @@ def previous_factors(matches: np.ndarray, position: np.ndarray) -> np.ndarray:
 def compare_windows(stretches: DataFrame, length: int, keep_first: bool) -> DataFrame:
     """``doc_id, first, last``: repeated windows among stretches that share an anchor but differ.
 
-    ``stretches`` has ``anchor, doc_id, first, at, bytes``.
+    ``stretches`` has ``anchor, doc_id, first, at, text``.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -115,39 +118,61 @@ def compare_windows(stretches: DataFrame, length: int, keep_first: bool) -> Data
             last = start[np.append(head[1:], len(start))[: len(head)] - 1]
             yield {"doc_id": np.array([row[0] for row in group])[owner[head]], "first": start[head], "last": last}
 
+    stretches = stretches.select("anchor", "doc_id", "first", "at", "text")
     return map_batches(stretches.repartition("anchor").sortWithinPartitions("anchor"), compare, "doc_id long, first int, last int")
 
 
-def match_windows(texts: DataFrame, length: int, keep_first: bool) -> DataFrame:
-    """``doc_id, first, last``: the same for anchors with more stretches than one task should hold.
+def narrow_anchors(stretches: DataFrame, length: int) -> DataFrame:
+    """The same windows under longer anchors, in the columns of ``stretches`` with ``stretch`` and ``last``.
 
-    ``texts`` has ``doc_id, text, cuts``.
+    Windows that start well before their anchor also hold bytes in front of
+    it, and the others hold bytes behind it.  Each of the ``HALVINGS`` halves
+    the bytes left to fill and at most doubles the rows, and equal windows
+    still have equal anchors.
     """
 
-    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for batch in batches:
-            for doc_id, text, cuts in zip(*(c.to_pylist() for c in batch.columns)):
-                for c in cuts:
-                    window = Hasher(np.frombuffer(text[c["first"] : c["last"] + length], np.uint8)).every(length)
-                    yield {"window": window.view(np.int64), "doc_id": np.full(len(window), doc_id), "first": c["first"] + np.arange(len(window))}
+    def narrow(parts: Iterator[Slice]) -> Iterator[dict]:
+        for part in parts:
+            hasher = Hasher(part.data)
+            doc_id, first, at, width = (part.column(c).astype(np.int64) for c in ("doc_id", "first", "at", "width"))
+            shift, last = part.starts - first, first + part.ends - part.starts - length
+            for _ in range(HALVINGS):
+                half = (length - width + 1) // 2
+                middle = at - half
+                before = doc_id, shift, first, np.minimum(last, middle), middle, width + half
+                behind = doc_id, shift, np.maximum(first, middle + 1), last, at, length - half + 1
+                rows = np.array([np.concatenate(x) for x in zip(before, behind)])
+                doc_id, shift, first, last, at, width = rows[:, rows[2] <= rows[3]]
+            start, end = first + shift, last + shift + length
+            yield {
+                "anchor": hasher.of(at + shift, at + shift + width).view(np.int64),
+                "stretch": mix(hasher.of(start, end) + (at - first).astype(np.uint64)).view(np.int64),
+                "doc_id": doc_id, "first": first, "last": last, "at": at, "width": width,
+                "text": [part.data[a:b].tobytes() for a, b in zip(start.tolist(), end.tolist())],
+            }
 
-    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        window, doc_id, first = np.zeros((3, 0), np.int64)
-        repeats = np.zeros(0, bool)  # whether the row held back equals the one before it
-        for batch in batches:
-            window, doc_id, first = (np.append(h, c.to_numpy()) for h, c in zip((window, doc_id, first), batch.columns))
-            same = window[1:] == window[:-1]
-            before = np.append(repeats if len(repeats) else [False], same)
-            hit = before[:-1] if keep_first else before[:-1] | same
-            yield {"doc_id": doc_id[:-1][hit], "first": first[:-1][hit], "last": first[:-1][hit]}
-            window, doc_id, first, repeats = window[-1:], doc_id[-1:], first[-1:], before[-1:]
-        if repeats.any():
-            yield {"doc_id": doc_id, "first": first, "last": first}
+    schema = "anchor long, stretch long, doc_id long, first int, last int, at int, width int, text binary"
+    return map_slices(stretches, narrow, schema)
 
-    windows = map_batches(texts, hashes, "window long, doc_id long, first int")
-    # Rows stream past in order, and a stretch's windows differ, so a passage in very many documents is still dealt out.
-    dealt = windows.repartition("window").sortWithinPartitions("window", "doc_id", "first")
-    return map_batches(dealt, match, "doc_id long, first int, last int")
+
+def compare_stretches(anchors: DataFrame, keep_first: bool, crowd: int) -> tuple[DataFrame, DataFrame]:
+    """What recurs as a whole, as ``doc_id, first, last``, and one of each kind of stretch that needs a closer look.
+
+    The latter have the columns of ``anchors`` in ``rep``, and ``crowded``
+    where their anchor has more than ``crowd`` kinds.
+    """
+    place = F.struct("doc_id", "first", *[c for c in anchors.columns if c not in ("anchor", "stretch", "doc_id", "first")])
+    kinds = stored(anchors.groupBy("anchor", "stretch").agg(F.count("*").alias("n"), F.min(place).alias("rep")), "repeated_spans")
+    several = kinds.where("n > 1").select("anchor", "stretch", F.col("rep.doc_id").alias("rep_id"), F.col("rep.first").alias("rep_first"))
+    whole = anchors.join(several, ["anchor", "stretch"])
+    if keep_first:
+        whole = whole.where("doc_id <> rep_id or first <> rep_first")
+    # Stretches that differ under one anchor may still share some windows.
+    mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("n").alias("least")).where(
+        "kinds > 1" if keep_first else "kinds > 1 and least = 1"
+    )
+    cuts = kinds.join(mixed.select("anchor", (F.col("kinds") > crowd).alias("crowded")), "anchor")
+    return whole.select("doc_id", "first", "last"), cuts.select("anchor", "rep", "crowded")
 
 
 def repeated_windows(docs: DataFrame, length: int = LENGTH, keep_first: bool = True, crowd: int = CROWD) -> DataFrame:
@@ -159,42 +184,36 @@ def repeated_windows(docs: DataFrame, length: int = LENGTH, keep_first: bool = T
     often = anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     # Stored first, so that Spark can split the rows of a very frequent anchor in the join.
     anchors = stored(anchors.join(stored(often, "repeated_spans"), "anchor"), "repeated_spans")
-    kinds = stored(
-        anchors.groupBy("anchor", "stretch")
-        .agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "first", "last", "at")).alias("rep")),
-        "repeated_spans",
-    )
-    whole = anchors.join(kinds.where("n > 1").select("anchor", "stretch", "rep"), ["anchor", "stretch"])
-    if keep_first:
-        whole = whole.where((F.col("doc_id") != F.col("rep.doc_id")) | (F.col("first") != F.col("rep.first")))
-    # Stretches that differ under one anchor may still share some windows.
-    several = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("n").alias("least")).where(
-        "kinds > 1" if keep_first else "kinds > 1 and least = 1"
-    )
-    cuts = kinds.join(several.select("anchor", (F.col("kinds") > crowd).alias("crowded")), "anchor")
+    found, cuts = compare_stretches(anchors, keep_first, crowd)
     source = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
 
-    def texts(crowded: bool) -> DataFrame:
+    def stretches(crowded: bool) -> DataFrame:
         wanted = (
             cuts.where(F.col("crowded") == crowded)
             .groupBy("rep.doc_id").agg(F.collect_list(F.struct("anchor", "rep.first", "rep.last", "rep.at")).alias("cuts"))
         )
-        return source.join(wanted, "doc_id").select("doc_id", "text", "cuts")
+        texts = source.join(wanted, "doc_id").select("doc_id", "text", "cuts")
+        return map_batches(texts, cut, "anchor long, doc_id long, first int, at int, width int, text binary")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
             for doc_id, text, cuts in zip(*(c.to_pylist() for c in batch.columns)):
                 yield {
                     "anchor": [c["anchor"] for c in cuts], "doc_id": [doc_id] * len(cuts), "first": [c["first"] for c in cuts],
-                    "at": [c["at"] for c in cuts], "bytes": [text[c["first"] : c["last"] + length] for c in cuts],
+                    "at": [c["at"] for c in cuts], "width": [ANCHOR] * len(cuts),
+                    "text": [text[c["first"] : c["last"] + length] for c in cuts],
                 }
 
-    stretches = map_batches(texts(False), cut, "anchor long, doc_id long, first int, at int, bytes binary")
-    return (
-        whole.select("doc_id", "first", "last")
-        .union(compare_windows(stretches, length, keep_first))
-        .union(match_windows(texts(True), length, keep_first))
-    )
+    found = found.union(compare_windows(stretches(False), length, keep_first))
+    crowds = stored(stretches(True), "repeated_spans")
+    # Anchors grow until they fill a window, and then only equal stretches share one.
+    while not crowds.isEmpty():
+        anchors = stored(narrow_anchors(crowds, length), "repeated_spans")
+        whole, cuts = compare_stretches(anchors, keep_first, crowd)
+        cuts = cuts.select("anchor", "rep.doc_id", "rep.first", "rep.at", "rep.width", "rep.text", "crowded")
+        found = found.union(whole).union(compare_windows(cuts.where("not crowded"), length, keep_first))
+        crowds = stored(cuts.where("crowded").drop("crowded"), "repeated_spans")
+    return found
 
 
 def remove_repeated_spans(docs: DataFrame, length: int = LENGTH, keep_first: bool = True, crowd: int = CROWD) -> DataFrame:

@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from simtally.llm.repeated_spans import remove_repeated_spans
+from simtally.llm.repeated_spans import remove_repeated_spans, repeated_windows
 
 
 def brute_force(rows, length, keep_first):
@@ -46,5 +46,18 @@ def test_equals_brute_force(documents, keep_first, crowd):
         assert got[i].n_bytes == len(data) and got[i].n_removed == len(data) - len(want[i]) == sum(s.end - s.start for s in got[i].spans)
 
 
+def test_a_passage_in_many_documents_gives_ranges_not_windows(documents):
+    rng = random.Random(3)
+    some = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    passage = some(300)
+    rows = [(i, some(200) + passage + some(200)) for i in range(40)]
+    found = repeated_windows(documents(rows), keep_first=False, crowd=10).distinct().collect()
+    starts = {i: set() for i, _ in rows}
+    for r in found:
+        starts[r.doc_id].update(range(r.first, r.last + 1))
+    assert all(set(range(200, 301)) <= s for s in starts.values())
+    assert len(found) <= 12 * len(rows)
+
+
 def test_empty_table(documents):
     assert remove_repeated_spans(documents([])).count() == 0
